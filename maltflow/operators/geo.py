@@ -88,7 +88,7 @@ def pairs_within(points: DataFrame, km: float) -> DataFrame:
     ).where(F.col("distance_km") <= km)
 
 
-def nearest_neighbours(points: DataFrame, first_edge_km: float = 1.0, growth: float = 4.0) -> DataFrame:
+def nearest_neighbours(points: DataFrame, first_edge_km: float = 2.0, growth: float = 8.0) -> DataFrame:
     """For every point, the nearest other point (ties to the smaller id) and the distance.
 
     Rounds grow the cube edge.  A point is settled in a round when its best
@@ -114,7 +114,7 @@ def nearest_neighbours(points: DataFrame, first_edge_km: float = 1.0, growth: fl
         settled.append(best.where("_ok").drop("_ok"))
         if last:
             break
-        pending = pending.join(best.where("_ok").select("id"), "id", "left_anti").checkpoint()
+        pending = pending.join(best.where("_ok").select("id"), "id", "left_anti")
         if pending.isEmpty():
             break
         edge *= growth
