@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -46,21 +46,41 @@ def _norm(v):
     return v
 
 
+def _sort_key(row) -> str:
+    def coarse(v):
+        if isinstance(v, float):
+            return f"{v:.5g}"
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+    return repr(tuple(coarse(v) for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> tuple[list, list]:
     rel = con.sql(sql)
     cols = rel.columns
-    return cols, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
+    return cols, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_sort_key)
 
 
 def assert_same(df, con, sql: str) -> None:
     cols, expected = rows_of_duck(con, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = rows_of_spark(df)
-    if got != expected:
+    if len(got) != len(expected) or not all(_close(a, b) for a, b in zip(got, expected)):
         missing = [r for r in expected if r not in set(got)][:5]
         extra = [r for r in got if r not in set(expected)][:5]
         raise AssertionError(
