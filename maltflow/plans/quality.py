@@ -282,3 +282,29 @@ def approx_staleness_quantiles(spark: SparkSession, root: str, accuracy: int = 1
     return days.groupBy("state").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "state", "rows", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days")
     )
+
+
+def run_page_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Page numbers missing from each landed run, between page 1 and the run's last
+    landed page: pages that were fetched but never landed."""
+    pages = brewery_feed(spark, root).select("run_id", "page").distinct()
+    bounds = pages.groupBy("run_id").agg(F.max("page").alias("last_page"), F.count(F.lit(1)).alias("landed_pages"))
+    expected = bounds.select("run_id", F.explode(F.sequence(F.lit(1), F.col("last_page"))).alias("page"))
+    missing = expected.join(pages, ["run_id", "page"], "left_anti").groupBy("run_id").agg(
+        F.array_sort(F.collect_list("page")).alias("missing_pages")
+    )
+    return bounds.join(missing, "run_id", "left").select(
+        "run_id", "last_page", "landed_pages",
+        F.coalesce("missing_pages", F.array().cast("array<int>")).alias("missing_pages"),
+    )
+
+
+RUN_PAGE_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT run_id, page FROM brewery_feed),
+b AS (SELECT run_id, max(page) AS last_page, count(*) AS landed_pages FROM p GROUP BY run_id),
+e AS (SELECT run_id, unnest(range(1, last_page + 1)) AS page FROM b)
+SELECT b.run_id, b.last_page, CAST(b.landed_pages AS BIGINT) AS landed_pages,
+       coalesce((SELECT list_sort(list(CAST(e.page AS INTEGER))) FROM e WHERE e.run_id = b.run_id
+                 AND NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = e.run_id AND p.page = e.page)), []) AS missing_pages
+FROM b
+"""
