@@ -1,9 +1,10 @@
 """Snapshots of the landed feed: newest rows per key, active breweries, history.
 
 A brewery id is landed once per feed run (sometimes on several pages, and a
-page may be landed twice).  These operators pick representative rows with an
-aggregate (``max_by``), which combines map-side: even a key holding a third of
-all rows reaches the shuffle as one row per map task.
+page may be landed twice).  Representative rows are picked with a top-1
+``row_number`` window: Spark inserts a partial top-1 per key before the
+shuffle, so even a key holding a third of all rows reaches the shuffle as at
+most one row per map task, and the rows are sorted once on each side.
 """
 
 from __future__ import annotations
@@ -21,13 +22,8 @@ def latest_rows(df: DataFrame, keys, order) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
     Rows that tie on the whole tuple must be copies of each other."""
-    keys, order = list(keys), list(order)
-    payload = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
-    )
+    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_run_id(feed: DataFrame):
@@ -52,17 +48,9 @@ def active_breweries(feed: DataFrame) -> DataFrame:
 
 def current_rows(feed: DataFrame) -> DataFrame:
     """One row per id across all runs: greatest run_id, then fetched_at, then page,
-    with first_run_id and runs_seen."""
-    payload = [c for c in feed.columns if c != "id"]
-    return (
-        feed.groupBy("id")
-        .agg(
-            F.max_by(F.struct(*payload), F.struct("run_id", "fetched_at", "page")).alias("_row"),
-            F.min("run_id").alias("first_run_id"),
-            F.count_distinct("run_id").alias("runs_seen"),
-        )
-        .select("id", *[F.col(f"_row.{c}").alias(c) for c in payload], "first_run_id", "runs_seen")
-    )
+    with first_run_id and runs_seen (from a hash aggregate on two small columns)."""
+    seen = feed.groupBy("id").agg(F.min("run_id").alias("first_run_id"), F.count_distinct("run_id").alias("runs_seen"))
+    return latest_rows(feed, ["id"], ["run_id", "fetched_at", "page"]).join(seen, "id")
 
 
 def run_sequence(feed: DataFrame) -> DataFrame:

@@ -42,4 +42,4 @@ def test_gold_reads_two_columns(spark, sf0001):
 
 def test_aggregates_combine_map_side(spark, sf0001):
     text = plan(history.brewery_current_state(spark, sf0001))
-    assert "partial_max_by" in text
+    assert "WindowGroupLimit" in text and "Partial" in text
