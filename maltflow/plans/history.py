@@ -157,3 +157,25 @@ SELECT id, CASE WHEN only_b THEN 'added' WHEN only_a THEN 'removed' ELSE 'change
        CASE WHEN only_a OR only_b THEN NULL ELSE diff END AS changed_fields
 FROM j WHERE only_a OR only_b OR len(diff) > 0
 """
+
+BREWERY_HISTORY_VERSIONS_SQL = _REPS_SQL + """
+, marked AS (
+  SELECT *, CASE WHEN lag(run_id) OVER w IS NULL OR """ + " OR ".join(
+    f"{f} IS DISTINCT FROM lag({f}) OVER w" for f in TRACKED_FIELDS
+) + """ THEN 1 ELSE 0 END AS start
+  FROM reps WINDOW w AS (PARTITION BY id ORDER BY run_id)
+), numbered AS (
+  SELECT *, CAST(sum(start) OVER (PARTITION BY id ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS INTEGER) AS version
+  FROM marked
+), versions AS (
+  SELECT id, version, min(run_id) AS valid_from_run, max(run_id) AS last_seen_run, """ + ", ".join(
+    f"arg_min({f}, run_id) AS {f}" for f in TRACKED_FIELDS
+) + """
+  FROM numbered GROUP BY id, version
+)
+SELECT id, version, valid_from_run, lead(valid_from_run) OVER (PARTITION BY id ORDER BY version) AS valid_to_run,
+       last_seen_run, lead(valid_from_run) OVER (PARTITION BY id ORDER BY version) IS NULL AS is_current, """ + ", ".join(
+    TRACKED_FIELDS) + """
+FROM versions
+"""

@@ -77,3 +77,69 @@ def feed_schema_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
     return record_keys(counted).groupBy("run_id", "field").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("records")
     )
+
+
+# Attempts in DuckDB: good when status 200 and the body is one object or an
+# array of objects; n is the number of records a good body carries.
+ATTEMPTS_SQL = """
+WITH a AS (
+  SELECT *,
+    CASE WHEN http_status = 200 AND coalesce(json_valid(body), false) THEN
+      json_type(body) = 'OBJECT'
+      OR (json_type(body) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                    lambda x: json_type(x) = 'OBJECT')), true))
+    ELSE false END AS good,
+    CASE WHEN http_status <> 200 THEN 'http_error'
+         WHEN NOT coalesce(json_valid(body), false) THEN 'malformed_body' END AS reason0
+  FROM feed_pages
+), attempts AS (
+  SELECT *, CASE WHEN good THEN (CASE WHEN json_type(body) = 'OBJECT' THEN 1 ELSE json_array_length(body) END) END AS n,
+         CASE WHEN good THEN NULL ELSE coalesce(reason0, 'not_records') END AS reason
+  FROM a
+), counted AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, page ORDER BY requested_at DESC, page_id DESC) AS rn FROM attempts
+  ) WHERE rn = 1
+)
+"""
+
+FEED_RUN_STATUS_SQL = ATTEMPTS_SQL + """
+, per_run AS (
+  SELECT run_id, count(DISTINCT page) AS pages, count(*) AS attempts, count(*) FILTER (WHERE NOT good) AS failed
+  FROM attempts GROUP BY run_id
+), per_counted AS (
+  SELECT run_id, count(*) FILTER (WHERE NOT good) AS bad_pages, coalesce(sum(n) FILTER (WHERE good), 0) AS records
+  FROM counted GROUP BY run_id
+)
+SELECT run_id, CAST(pages AS BIGINT) AS pages, CAST(attempts AS BIGINT) AS attempts,
+       CAST(failed AS BIGINT) AS failed_attempts, CAST(bad_pages AS BIGINT) AS bad_pages,
+       CAST(records AS BIGINT) AS records, bad_pages = 0 AS lands
+FROM per_run JOIN per_counted USING (run_id)
+"""
+
+FEED_PAGE_QUARANTINE_SQL = ATTEMPTS_SQL + """
+SELECT b.page_id, b.run_id, b.page, b.http_status, b.reason,
+       EXISTS (SELECT 1 FROM attempts g WHERE g.good AND g.run_id = b.run_id AND g.page = b.page
+               AND (g.requested_at > b.requested_at OR (g.requested_at = b.requested_at AND g.page_id > b.page_id)))
+         AS superseded
+FROM attempts b WHERE NOT b.good
+"""
+
+FEED_SCHEMA_DRIFT_BY_RUN_SQL = ATTEMPTS_SQL + """
+, recs AS (
+  SELECT run_id, unnest(CASE WHEN json_type(body) = 'OBJECT' THEN [CAST(body AS JSON)]
+                             ELSE CAST(json_extract(body, '$[*]') AS JSON[]) END) AS r
+  FROM counted WHERE good
+), keyed AS (
+  SELECT run_id, r, unnest(json_keys(r)) AS field FROM recs
+), kinds AS (
+  SELECT run_id, field,
+         CASE json_type(json_extract(r, '$."' || field || '"'))
+           WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null'
+           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' ELSE 'number' END AS kind
+  FROM keyed
+)
+SELECT run_id, field, list_sort(list(DISTINCT kind)) AS kinds, CAST(count(*) AS BIGINT) AS records
+FROM kinds GROUP BY run_id, field
+"""

@@ -308,3 +308,55 @@ SELECT b.run_id, b.last_page, CAST(b.landed_pages AS BIGINT) AS landed_pages,
                  AND NOT EXISTS (SELECT 1 FROM p WHERE p.run_id = e.run_id AND p.page = e.page)), []) AS missing_pages
 FROM b
 """
+
+
+def _profile_sql() -> str:
+    from maltflow.sources.tables import BREWERY_FEED_SCHEMA
+
+    parts = []
+    for f in BREWERY_FEED_SCHEMA.fields:
+        text = f.dataType.simpleString() == "string"
+        empty = f"count(*) FILTER (WHERE regexp_full_match({f.name}, '\\s*'))" if text else "0"
+        longest = f"max(length({f.name}))" if text else "NULL"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({f.name}) AS BIGINT) AS nulls, CAST({empty} AS BIGINT) AS empty, "
+            f"CAST(count(DISTINCT {f.name}) AS BIGINT) AS distinct_values, CAST({longest} AS INTEGER) AS max_length "
+            f"FROM brewery_feed"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+CONFLICTING_IDS_WITHIN_RUN_SQL = """
+WITH contents AS (
+  SELECT DISTINCT id, run_id, name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code,
+         country, longitude, latitude, phone, website_url, state, street, updated_at
+  FROM brewery_feed
+), conflicts AS (SELECT id, run_id, count(*) AS contents FROM contents GROUP BY id, run_id HAVING count(*) > 1)
+SELECT c.id, c.run_id, CAST(c.contents AS BIGINT) AS contents,
+       (SELECT list_sort(list(DISTINCT page)) FROM brewery_feed b WHERE b.id = c.id AND b.run_id = c.run_id) AS pages
+FROM conflicts c
+"""
+
+STATE_SPELLING_VARIANTS_SQL = """
+WITH texts AS (
+  SELECT state, nullif(lower(regexp_replace(nfc_normalize(state), '^\\s+|\\s+$', '', 'g')), '') AS state_key,
+         count(*) AS rows, count(DISTINCT id) AS ids
+  FROM brewery_feed WHERE state IS NOT NULL GROUP BY state
+)
+SELECT state_key, state, CAST(rows AS BIGINT) AS rows, CAST(ids AS BIGINT) AS ids
+FROM texts WHERE state_key IN (SELECT state_key FROM texts GROUP BY state_key HAVING count(*) >= 2)
+"""
+
+UPDATED_AT_PARSING_SQL = """
+SELECT updated_at,
+       CASE WHEN regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3})?Z?')
+              OR regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+            THEN CAST(try_strptime(substr(updated_at, 1, 10) || ' ' || substr(updated_at, 12, 8) || '.'
+                      || coalesce(nullif(regexp_extract(updated_at, '\\.(\\d{3})', 1), ''), '000'),
+                      '%Y-%m-%d %H:%M:%S.%g') AS TIMESTAMPTZ) END AS updated_ts,
+       CAST(count(*) AS BIGINT) AS rows
+FROM brewery_feed WHERE updated_at IS NOT NULL GROUP BY updated_at
+"""

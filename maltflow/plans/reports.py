@@ -228,3 +228,18 @@ SELECT state, rank, city, breweries FROM (
   FROM counts
 ) WHERE rank <= 3
 """
+
+
+NORMALIZED_GOLD_COUNTS_SQL = """
+SELECT nullif(lower(regexp_replace(nfc_normalize(state), '^\\s+|\\s+$', '', 'g')), '') AS state_key,
+       coalesce(nullif(lower(regexp_replace(brewery_type, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') AS brewery_type,
+       CAST(count(*) AS BIGINT) AS brewery_count
+FROM silver_breweries GROUP BY 1, 2
+"""
+
+DISTINCT_CITIES_PER_STATE_SQL = """
+SELECT state, CAST(count(DISTINCT city) AS BIGINT) AS cities,
+       CAST(count(DISTINCT nullif(lower(regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g')), '')) AS BIGINT)
+         AS city_keys
+FROM silver_breweries GROUP BY state
+"""
