@@ -23,9 +23,24 @@ from maltflow.operators.snapshot import latest_rows
 from maltflow.sources.tables import FEED_FIELDS
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Runs a stream over all input available now, then stops; raises its failure."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None,
+                  state_partitions: int | None = None) -> None:
+    """Runs a stream over all input available now, then stops; raises its failure.
+
+    A stateful stream keeps its number of state partitions for the life of its
+    checkpoint, taken from the shuffle partitions when it first starts.  It is
+    set here to ``state_partitions`` (default: the cluster's parallelism, one
+    state partition per core) for the start only; the session keeps its value."""
+    previous = None
+    if spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        n = state_partitions or spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -35,7 +50,7 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def state_type_counts(stream: DataFrame, work: str) -> DataFrame:
+def state_type_counts(stream: DataFrame, work: str, state_partitions: int | None = None) -> DataFrame:
     """Running rows per (state, brewery_type) over records with a state, NULL type
     read as 'unknown'; the aggregate state lives in the checkpoint."""
     counts = (
@@ -50,18 +65,20 @@ def state_type_counts(stream: DataFrame, work: str) -> DataFrame:
         # Complete mode hands over every group each batch: one small table.
         batch.write.mode("overwrite").parquet(sink)
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint",
+                  _spark(stream), state_partitions)
     return _spark(stream).read.parquet(sink)
 
 
-def dedup_landings(stream: DataFrame, work: str, delay: str = "7 days") -> DataFrame:
+def dedup_landings(stream: DataFrame, work: str, delay: str = "7 days", state_partitions: int | None = None) -> DataFrame:
     """Passes each landed record on once per (id, run_id, page).
 
     Copies of a record carry the same fetched_at, so keys are remembered until
     the watermark passes their fetch time; the seen keys live in the checkpoint."""
     deduped = stream.withWatermark("fetched_at", delay).dropDuplicates(["id", "run_id", "page", "fetched_at"])
     sink = f"{work}/records"
-    run_available(deduped.writeStream.format("parquet").option("path", sink), f"{work}/checkpoint")
+    run_available(deduped.writeStream.format("parquet").option("path", sink), f"{work}/checkpoint",
+                  _spark(stream), state_partitions)
     return _spark(stream).read.schema(stream.schema).parquet(sink)
 
 
@@ -77,7 +94,7 @@ def silver_from_feed(stream: DataFrame, work: str) -> DataFrame:
     return _spark(stream).read.schema(refined.schema).parquet(sink)
 
 
-def daily_update_events(stream: DataFrame, work: str) -> DataFrame:
+def daily_update_events(stream: DataFrame, work: str, state_partitions: int | None = None) -> DataFrame:
     """Distinct (id, change time) events per UTC day of the change time.
 
     Late records count whenever they arrive, so seen pairs are kept in the
@@ -88,13 +105,14 @@ def daily_update_events(stream: DataFrame, work: str) -> DataFrame:
         .dropDuplicates(["id", "updated_ts"])
     )
     sink = f"{work}/events"
-    run_available(events.writeStream.format("parquet").option("path", sink), f"{work}/checkpoint")
+    run_available(events.writeStream.format("parquet").option("path", sink), f"{work}/checkpoint",
+                  _spark(stream), state_partitions)
     pairs = _spark(stream).read.schema(events.schema).parquet(sink)
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("updated_ts") / F.lit(86_400_000_000)).cast("int"))
     return pairs.groupBy(utc_day.alias("day")).agg(F.count(F.lit(1)).alias("events"))
 
 
-def current_state_upsert(stream: DataFrame, work: str) -> DataFrame:
+def current_state_upsert(stream: DataFrame, work: str, state_partitions: int | None = None) -> DataFrame:
     """Each brewery's newest record (greatest run_id, then fetched_at, then page),
     kept by a streaming aggregate keyed by id.
 
@@ -110,7 +128,8 @@ def current_state_upsert(stream: DataFrame, work: str) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    run_available(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
+    run_available(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint",
+                  _spark(stream), state_partitions)
     table = _spark(stream).read.schema(newest.schema).parquet(f"{sink}/batch=*")
     current = latest_rows(table, ["id"], ["run_id", "fetched_at", "page"])
     return current.select(*FEED_FIELDS, F.col("run_id").alias("last_run_id"), "fetched_at")
@@ -128,7 +147,7 @@ def log_error_alerts(stream: DataFrame, work: str) -> DataFrame:
     return _spark(stream).read.schema(errors.schema).parquet(sink)
 
 
-def landing_windows(stream: DataFrame, work: str, delay: str = "2 hours") -> DataFrame:
+def landing_windows(stream: DataFrame, work: str, delay: str = "2 hours", state_partitions: int | None = None) -> DataFrame:
     """Hourly counts of landed records by fetch time.  A window closes once the
     watermark (latest fetch time seen minus ``delay``) passes its end; records
     older than the watermark are dropped."""
@@ -139,5 +158,6 @@ def landing_windows(stream: DataFrame, work: str, delay: str = "2 hours") -> Dat
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records")
     )
     sink = f"{work}/windows"
-    run_available(counts.writeStream.format("parquet").outputMode("append").option("path", sink), f"{work}/checkpoint")
+    run_available(counts.writeStream.format("parquet").outputMode("append").option("path", sink), f"{work}/checkpoint",
+                  _spark(stream), state_partitions)
     return _spark(stream).read.schema(counts.schema).parquet(sink)
