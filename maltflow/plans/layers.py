@@ -1,9 +1,13 @@
 """The three layers and the chain that runs them.
 
 * Bronze lands every record of the counted feed pages of runs whose pages are
-  all good, as JSON Lines with NULL fields written out.  Every page of a run
-  is validated before anything is written, so a failed run leaves the previous
-  Bronze intact.
+  all good, as JSON Lines with NULL fields written out, one committed version
+  per run (numbered by the run id).  Every page of a run is validated before
+  anything is written, so a failed run adds nothing and leaves Bronze intact,
+  and landing a run again is a no-op.
+
+Each layer is a ``SnapshotTable``: Silver and Gold are replaced by committing
+a new version, so readers see the old layer or the new one, never a mix.
 * Silver profiles the critical fields, flags incomplete records, drops
   records without a state, defaults the type, stamps the rows and stores them
   as Parquet partitioned by state.  The null profile is taken with
@@ -25,7 +29,7 @@ from maltflow.operators.clean import refine
 from maltflow.operators.pages import counted_attempts, explode_records, parse_attempts, run_status
 from maltflow.operators.quality import null_counts, warn_null_counts
 from maltflow.plans.runlog import RunLog
-from maltflow.sources.files import json_scan, json_sink, parquet_scan, parquet_sink, partitioned_sink
+from maltflow.sources.snapshots import SnapshotTable
 from maltflow.sources.tables import CRITICAL_FIELDS, EXTRA_SCHEMA, FEED_RECORD_SCHEMA
 
 # Bronze records as landed from feed pages: the feed fields, the extra fields
@@ -52,9 +56,12 @@ class PipelineSpec:
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}/{self.dataset}"
 
+    def table(self, spark: SparkSession, layer: str) -> SnapshotTable:
+        return SnapshotTable(spark, self.path(layer), "json" if layer == "bronze" else "parquet")
+
     @property
-    def log_path(self) -> str:
-        return f"{self.root}/logs/pipeline.log"
+    def log_folder(self) -> str:
+        return f"{self.root}/logs"
 
 
 def silver_schema(bronze_schema: T.StructType, partition_by: str = "state") -> T.StructType:
@@ -68,8 +75,9 @@ def silver_schema(bronze_schema: T.StructType, partition_by: str = "state") -> T
     )
 
 
-def land_feed_pages(pages: DataFrame, bronze_path: str, log: RunLog | None = None) -> dict:
-    """Lands the records of every run whose counted pages are all good.
+def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None = None) -> dict:
+    """Lands the records of every run whose counted pages are all good, each
+    run committed to Bronze as its own version; runs already landed are skipped.
 
     Returns {"landed": [run ids], "failed": {run id: [bad pages]}}.  The run
     statuses (one small row per run) are computed before anything is written.
@@ -82,16 +90,23 @@ def land_feed_pages(pages: DataFrame, bronze_path: str, log: RunLog | None = Non
         msg = f"run {run_id} not landed: bad pages {bad}"
         if log is not None:
             log.warning("BronzeLayer", msg)
-    records = explode_records(counted_attempts(attempts.where(F.col("run_id").isin(landed))))
-    json_sink(records.select(*BRONZE_SCHEMA.fieldNames()), bronze_path)
+    done = set(bronze.versions())
+    for run_id in landed:
+        if run_id in done:
+            continue
+        # The run filter sits below the parse, so each write parses only its run's pages.
+        run_pages = attempts.where(F.col("run_id") == F.lit(run_id))
+        records = explode_records(counted_attempts(run_pages))
+        bronze.commit(records.select(*BRONZE_SCHEMA.fieldNames()), version=run_id)
     return {"landed": landed, "failed": failed}
 
 
-def read_bronze(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
-    return json_scan(spark, path, schema)
+def read_bronze(bronze: SnapshotTable, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
+    """Bronze: the records of every landed run."""
+    return bronze.read_all(schema)
 
 
-def write_silver(bronze: DataFrame, silver_path: str, at=None, critical=CRITICAL_FIELDS,
+def write_silver(bronze: DataFrame, silver: SnapshotTable, at=None, critical=CRITICAL_FIELDS,
                  partition_by: str = "state", log: RunLog | None = None) -> dict:
     """Writes Silver from Bronze rows; returns the null counts of the input.
 
@@ -100,7 +115,7 @@ def write_silver(bronze: DataFrame, silver_path: str, at=None, critical=CRITICAL
     critical = list(critical)
     obs = Observation("critical_nulls")
     observed = bronze.observe(obs, F.count(F.lit(1)).alias("_rows"), *null_counts(critical))
-    partitioned_sink(refine(observed, at=at, critical=critical, partition_by=partition_by), silver_path, partition_by)
+    silver.commit(refine(observed, at=at, critical=critical, partition_by=partition_by), [partition_by])
     counts = dict(obs.get)
     counts.pop("_rows", None)
     messages = warn_null_counts(counts)
@@ -110,13 +125,13 @@ def write_silver(bronze: DataFrame, silver_path: str, at=None, critical=CRITICAL
     return counts
 
 
-def read_silver(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_silver(silver: SnapshotTable, schema: T.StructType) -> DataFrame:
     """Reads Silver with a declared schema: keys such as '01' and '1' stay text."""
-    return parquet_scan(spark, path, schema)
+    return silver.read(schema)
 
 
-def write_gold(silver: DataFrame, gold_path: str, keys=("state", "brewery_type"), name: str = "brewery_count") -> None:
-    parquet_sink(group_count(silver, keys, name), gold_path)
+def write_gold(silver: DataFrame, gold: SnapshotTable, keys=("state", "brewery_type"), name: str = "brewery_count") -> None:
+    gold.commit(group_count(silver, keys, name))
 
 
 GOLD_SCHEMA = T.StructType([
@@ -129,7 +144,7 @@ GOLD_SCHEMA = T.StructType([
 def bronze_layer(spark: SparkSession, spec: PipelineSpec, pages: DataFrame, log: RunLog) -> dict:
     log.info("BronzeLayer", "bronze run started")
     try:
-        result = land_feed_pages(pages, spec.path("bronze"), log)
+        result = land_feed_pages(pages, spec.table(spark, "bronze"), log)
     except Exception as e:
         log.error("BronzeLayer", f"bronze run failed: {e}")
         raise
@@ -140,8 +155,8 @@ def bronze_layer(spark: SparkSession, spec: PipelineSpec, pages: DataFrame, log:
 def silver_layer(spark: SparkSession, spec: PipelineSpec, log: RunLog) -> dict:
     log.info("SilverLayer", "silver run started")
     try:
-        bronze = read_bronze(spark, spec.path("bronze"))
-        counts = write_silver(bronze, spec.path("silver"), spec.ingested_at, spec.critical_fields,
+        bronze = read_bronze(spec.table(spark, "bronze"))
+        counts = write_silver(bronze, spec.table(spark, "silver"), spec.ingested_at, spec.critical_fields,
                               spec.partition_by, log)
     except Exception as e:
         log.error("SilverLayer", f"silver run failed: {e}")
@@ -153,8 +168,8 @@ def silver_layer(spark: SparkSession, spec: PipelineSpec, log: RunLog) -> dict:
 def gold_layer(spark: SparkSession, spec: PipelineSpec, log: RunLog) -> None:
     log.info("GoldLayer", "gold run started")
     try:
-        silver = read_silver(spark, spec.path("silver"), silver_schema(BRONZE_SCHEMA, spec.partition_by))
-        write_gold(silver, spec.path("gold"), spec.group_by, spec.count_name)
+        silver = read_silver(spec.table(spark, "silver"), silver_schema(BRONZE_SCHEMA, spec.partition_by))
+        write_gold(silver, spec.table(spark, "gold"), spec.group_by, spec.count_name)
     except Exception as e:
         log.error("GoldLayer", f"gold run failed: {e}")
         raise
@@ -167,8 +182,8 @@ def medallion_pipeline(spark: SparkSession, spec: PipelineSpec, pages: DataFrame
     A failing layer raises and leaves the later layers untouched; every layer
     records its start, end and errors in the run log.  Returns Gold as read
     back from storage."""
-    log = RunLog(spark, spec.log_path)
+    log = RunLog.for_run(spark, spec.log_folder)
     bronze_layer(spark, spec, pages, log)
     silver_layer(spark, spec, log)
     gold_layer(spark, spec, log)
-    return parquet_scan(spark, spec.path("gold"), GOLD_SCHEMA)
+    return spec.table(spark, "gold").read(GOLD_SCHEMA)

@@ -24,7 +24,6 @@ from maltflow.operators.aggregate import group_count
 from maltflow.operators.clean import blank_to_null, refine
 from maltflow.operators.snapshot import latest_rows, latest_run_id
 from maltflow.session import fresh_folder
-from maltflow.sources.files import partitioned_sink
 from maltflow.sources.snapshots import SnapshotTable
 from maltflow.sources.tables import BREWERY_FEED_SCHEMA, FEED_FIELDS, brewery_feed
 
@@ -123,21 +122,22 @@ GOLD_SCHEMA = T.StructType([
 ])
 
 
-def full_refresh(spark: SparkSession, path: str, rows: DataFrame, at=None) -> DataFrame:
-    """Overwrites the whole partitioned Silver table with the given feed rows,
-    removing partitions the new data lacks; returns rows per partition read back."""
+def full_refresh(table: SnapshotTable, rows: DataFrame, at=None) -> DataFrame:
+    """Replaces the whole partitioned Silver table with the given feed rows as its
+    next version, so partitions the new data lacks are gone; returns rows per
+    partition read back from storage."""
     new = as_silver(rows.where(F.col("state").isNotNull()), at or _now())
-    partitioned_sink(new, path, "state")
-    back = spark.read.schema(SILVER_SCHEMA).parquet(path)
+    version = table.commit(new, ["state"])
+    back = table.read(SILVER_SCHEMA, version)
     return back.groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def state_slice(spark: SparkSession, path: str, state: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
+def state_slice(table: SnapshotTable, state: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
     """Rows of one state from a Silver table partitioned by state.
 
     The equality filter on the partition key is a partition filter: only the
     matching folder is listed and read."""
-    return spark.read.schema(schema).parquet(path).where(F.col("state") == F.lit(state))
+    return table.read(schema).where(F.col("state") == F.lit(state))
 
 
 INCREMENTAL_COLUMNS = [
@@ -145,6 +145,13 @@ INCREMENTAL_COLUMNS = [
     "missing_critical_fields", "ingestion_date", "state",
 ]
 
+INCREMENTAL_SCHEMA = T.StructType(
+    [f for f in BREWERY_FEED_SCHEMA.fields if f.name != "state"]
+    + [T.StructField("missing_critical_fields", T.BooleanType()),
+       T.StructField("ingestion_date", T.TimestampType()),
+       T.StructField("state", T.StringType())]
+)
+
 
 class StopAfter(Exception):
     """Raised to stop an incremental build early (used to rehearse restarts)."""
@@ -153,48 +160,23 @@ class StopAfter(Exception):
 def build_incrementally(spark: SparkSession, feed: DataFrame, path: str, stop_after: int | None = None) -> DataFrame:
     """Refines the feed into Silver one run at a time, ascending, and returns the table.
 
-    Run r is written to ``<path>/data/run_id=r`` (partitioned by state
-    inside), replacing whatever a stopped attempt left there, and is then
-    recorded by creating ``<path>/_committed/r``.  A restart skips recorded
-    runs and redoes a partly written one; rerunning a recorded run is a no-op."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(sc._jsc.hadoopConfiguration())
-    marker_dir = jvm.org.apache.hadoop.fs.Path(f"{path}/_committed")
-
-    def committed() -> set[int]:
-        if not fs.exists(marker_dir):
-            return set()
-        return {int(s.getPath().getName()) for s in fs.listStatus(marker_dir) if s.getPath().getName().isdigit()}
-
+    The table at ``path`` holds one committed version per run (its version
+    number is the run id), each partitioned by state.  A run is recorded by
+    its commit; a restart skips recorded runs and writes a stopped run again
+    in a new folder, and rerunning a recorded run is a no-op."""
+    table = SnapshotTable(spark, path)
     runs = sorted(r[0] for r in feed.select("run_id").distinct().collect())
-    done = committed()
+    done = set(table.versions())
     processed = 0
     for run_id in runs:
         if run_id in done:
             continue
         if stop_after is not None and processed >= stop_after:
             raise StopAfter(f"stopped before run {run_id}")
-        rows = refine(feed.where(F.col("run_id") == F.lit(run_id)), at=_now()).drop("run_id")
-        partitioned_sink(rows, f"{path}/data/run_id={run_id}", "state")
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_committed/{run_id}"), True).close()
+        rows = refine(feed.where(F.col("run_id") == F.lit(run_id)), at=_now())
+        table.commit(rows.select(*INCREMENTAL_COLUMNS), ["state"], version=run_id)
         processed += 1
-    return read_incremental(spark, path, sorted(committed()))
-
-
-def read_incremental(spark: SparkSession, path: str, runs) -> DataFrame:
-    schema = T.StructType(
-        [f for f in BREWERY_FEED_SCHEMA.fields if f.name != "state"]
-        + [T.StructField("missing_critical_fields", T.BooleanType()),
-           T.StructField("ingestion_date", T.TimestampType()),
-           T.StructField("state", T.StringType())]
-    )
-    if not runs:
-        return spark.createDataFrame([], schema).select(*INCREMENTAL_COLUMNS)
-    paths = [f"{path}/data/run_id={r}" for r in runs]
-    return (
-        spark.read.option("basePath", f"{path}/data").schema(schema).parquet(*paths).select(*INCREMENTAL_COLUMNS)
-    )
+    return table.read_all(INCREMENTAL_SCHEMA)
 
 
 def silver_incremental_restartable(spark: SparkSession, root: str) -> DataFrame:

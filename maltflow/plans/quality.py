@@ -43,7 +43,7 @@ def quarantine_records(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     ``quarantined=false`` folder the rows passed on unchanged.  Returns both
     tables as read back."""
     tagged = feed.withColumn("reasons", broken_rules()).withColumn("quarantined", F.size("reasons") > 0)
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    tagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     bad = parquet_scan(spark_of(feed), f"{path}/quarantined=true", tagged.drop("quarantined").schema)
     good = parquet_scan(spark_of(feed), f"{path}/quarantined=false", tagged.drop("quarantined").schema)
     return bad, good.drop("reasons")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,4 @@ def storage_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the storage root, for one run of one job."""
-    path = f"{storage_root(spark)}/maltflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path
+    return f"{storage_root(spark)}/maltflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,12 @@
-"""Scans and sinks: JSON Lines and Parquet, plain or partitioned, replaced whole.
-
-Every sink replaces its folder whole (static overwrite), so a rerun adds no
-duplicates and partitions absent from the new data disappear.  Readers take a
-declared schema so that nothing is inferred on the hot path: a declared schema
-skips the inference pass, keeps partition keys such as '01' and '1' apart as
-text, and lets an empty table be read.
+"""Scans and sinks: JSON Lines and Parquet, plain or partitioned.
+
+Sinks create new tables and refuse to write where something already exists,
+so they never remove files; replacing a table whole is a new committed
+version of a ``SnapshotTable`` (``full_refresh``), after which partitions
+absent from the new data are gone from the table.  Readers take a declared
+schema so that nothing is inferred on the hot path: a declared schema skips
+the inference pass, keeps partition keys such as '01' and '1' apart as text,
+and lets an empty table be read.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from pyspark.sql import types as T
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _replace(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _create(df: DataFrame):
+    return df.write.mode("errorifexists")
 
 
 def json_sink(df: DataFrame, path: str) -> None:
     """Writes JSON Lines, writing NULL fields out so no column can vanish."""
-    _replace(df).option("ignoreNullFields", False).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    _create(df).option("ignoreNullFields", False).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, failfast: bool = True) -> DataFrame:
@@ -48,19 +50,19 @@ def compact_output(df: DataFrame, files: int) -> DataFrame:
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
-    """Writes unpartitioned Parquet, replacing the folder."""
-    _replace(df).parquet(path)
+    """Writes a new unpartitioned Parquet table."""
+    _create(df).parquet(path)
 
 
 def partitioned_sink(df: DataFrame, path: str, by) -> None:
-    """Writes Parquet with one folder per key value, replacing the whole table.
+    """Writes a new Parquet table with one folder per key value.
 
     The rebalance hint clusters rows by key before the write, so each key gets
     a few large files instead of one small file per task, and adaptive
     execution splits a hot key over several tasks.
     """
     by = [by] if isinstance(by, str) else list(by)
-    _replace(df.hint("rebalance", *by)).partitionBy(*by).parquet(path)
+    _create(df.hint("rebalance", *by)).partitionBy(*by).parquet(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -71,16 +73,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def full_refresh(df: DataFrame, path: str, format: str = "parquet", by=()) -> None:
-    """Replaces a table whole in the given format, optionally partitioned."""
+def full_refresh(df: DataFrame, path: str, format: str = "parquet", by=()) -> int:
+    """Replaces the table at ``path`` whole with ``df`` as its next committed
+    version, optionally partitioned; returns the version."""
+    from maltflow.sources.snapshots import SnapshotTable
+
     by = [by] if isinstance(by, str) else list(by)
-    if format == "json":
-        writer = _replace(df).option("ignoreNullFields", False).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-    else:
-        writer = _replace(df.hint("rebalance", *by) if by else df)
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.format(format).save(path)
+    return SnapshotTable(df.sparkSession, path, format).commit(df, by)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

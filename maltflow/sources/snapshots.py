@@ -1,21 +1,32 @@
-"""Tables replaced in one commit: readers see the old version or the new one.
+"""Tables replaced or extended in one commit, without deleting anything.
 
-Each version is written in full to its own folder, ``<table>/v=<n>``; the
-commit is the creation of the marker file ``<table>/_commits/<n>``, which
-either exists or does not.  The current version is the greatest committed
-one.  A version whose write failed has no marker and is never read.
+Each version is written once, in full, to its own new folder
+``<table>/v=<n>_<tag>``; the commit is the creation of the empty marker file
+``<table>/_commits/<n>.<tag>``, which either exists or does not.  Readers
+see the newest committed version (``read``) or the union of all committed
+versions (``read_all``, for tables that grow by one version per run or per
+batch).  A write that fails leaves an uncommitted folder that
+no reader ever sees, and a retry writes a new folder, so a job never has to
+remove or overwrite files it did not create itself.  Committing a version
+number that is already committed is a no-op, which makes replays safe.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Options that keep JSON Lines lossless: NULL fields written out, microsecond timestamps.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.format = format
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._conf = sc._jsc.hadoopConfiguration()
@@ -26,36 +37,89 @@ class SnapshotTable:
     def _fs(self):
         return self._p("_commits").getFileSystem(self._conf)
 
-    def versions(self) -> list[int]:
+    def _markers(self) -> dict[int, str]:
+        """Committed versions and their folder tags (the smallest tag if two
+        writers committed the same version)."""
         fs = self._fs()
         commits = self._p("_commits")
         if not fs.exists(commits):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(commits):
+            name = status.getPath().getName()
+            number, _, tag = name.partition(".")
+            if number.isdigit() and tag and not name.startswith("."):
+                v = int(number)
+                found[v] = min(found.get(v, tag), tag)
+        return found
+
+    def versions(self) -> list[int]:
+        return sorted(self._markers())
 
     def current_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
+    def folder(self, version: int) -> str:
+        """The data folder of a committed version."""
+        return f"{self.path}/v={version}_{self._markers()[version]}"
+
+    def _reader(self, schema: T.StructType | None):
+        reader = self.spark.read.option("basePath", self.path)
+        if self.format == "json":
+            reader = reader.options(**JSON_OPTIONS).option("mode", "FAILFAST")
+        if schema is not None:
+            reader = reader.schema(T.StructType(schema.fields + [T.StructField("v", T.StringType())]))
+        return reader.format(self.format)
+
+    def _load(self, folders: list[str], schema: T.StructType | None) -> DataFrame:
+        df = self._reader(schema).load(folders)
+        cols = schema.fieldNames() if schema is not None else [c for c in df.columns if c != "v"]
+        return df.select(*cols)
 
     def read(self, schema: T.StructType | None = None, version: int | None = None) -> DataFrame:
+        """The newest committed version (or the given one)."""
         version = self.current_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.version_path(version))
+        return self._load([self.folder(version)], schema)
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """All committed versions together (empty with the schema when none)."""
+        folders = [self.folder(v) for v in self.versions()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self._load(folders, schema)
 
-    def commit(self, df: DataFrame, partition_by=()) -> int:
-        """Writes ``df`` as the next version and commits it."""
-        version = (self.current_version() or 0) + 1
-        writer = df.write.mode("overwrite")
+    def commit(self, df: DataFrame, partition_by=(), version: int | None = None) -> int:
+        """Writes ``df`` as a new version and commits it; returns the version.
+
+        With an explicit version that is already committed, nothing is written."""
+        committed = self.versions()
+        if version is None:
+            version = (committed[-1] if committed else 0) + 1
+        elif version in committed:
+            return version
+        tag = uuid.uuid4().hex
+        data = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = data.write.mode("errorifexists").format(self.format)
+        if self.format == "json":
+            writer = writer.options(**JSON_OPTIONS)
         if partition_by:
-            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        out = self._fs().create(self._p(f"_commits/{version}"), False)
-        out.close()
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.path}/v={version}_{tag}")
+        self._fs().create(self._p(f"_commits/{version}.{tag}"), False).close()
         return version
+
+    def data_files(self, version: int | None = None) -> list[str]:
+        """Names of the data files of a committed version."""
+        version = self.current_version() if version is None else version
+        hpath = self._jvm.org.apache.hadoop.fs.Path(self.folder(version))
+        found = []
+        it = self._fs().listFiles(hpath, True)
+        while it.hasNext():
+            name = it.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                found.append(name)
+        return found
+

@@ -2,9 +2,9 @@
 
 Every job takes a streaming DataFrame and a work folder.  Progress and
 operator state live in ``<work>/checkpoint``; sinks are exactly-once (file
-sinks with their metadata log, or ``foreachBatch`` writes that replace a
-per-batch folder, so a replayed batch overwrites its own output).  A stopped
-job started again with the same work folder resumes where it stopped.
+sinks with their metadata log, or ``foreachBatch`` writes committed as the
+version numbered by the batch, so a replayed batch commits nothing twice).  A
+stopped job started again with the same work folder resumes where it stopped.
 
 ``run_available`` drains the input that is there now and stops; the same
 writers run continuously with a processing-time trigger instead.
@@ -20,6 +20,7 @@ from maltflow.functions.times import parse_updated_at
 from maltflow.operators.clean import refine
 from maltflow.operators.logs import parse_lines
 from maltflow.operators.snapshot import latest_rows
+from maltflow.sources.snapshots import SnapshotTable
 from maltflow.sources.tables import FEED_FIELDS
 
 
@@ -63,11 +64,11 @@ def state_type_counts(stream: DataFrame, work: str, state_partitions: int | None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over every group each batch: one small table.
-        batch.write.mode("overwrite").parquet(sink)
+        SnapshotTable(batch.sparkSession, sink).commit(batch, version=batch_id + 1)
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint",
                   _spark(stream), state_partitions)
-    return _spark(stream).read.parquet(sink)
+    return SnapshotTable(_spark(stream), sink).read(counts.schema)
 
 
 def dedup_landings(stream: DataFrame, work: str, delay: str = "7 days", state_partitions: int | None = None) -> DataFrame:
@@ -126,11 +127,11 @@ def current_state_upsert(stream: DataFrame, work: str, state_partitions: int | N
     sink = f"{work}/upserts"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        SnapshotTable(batch.sparkSession, sink).commit(batch, version=batch_id + 1)
 
     run_available(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint",
                   _spark(stream), state_partitions)
-    table = _spark(stream).read.schema(newest.schema).parquet(f"{sink}/batch=*")
+    table = SnapshotTable(_spark(stream), sink).read_all(newest.schema)
     current = latest_rows(table, ["id"], ["run_id", "fetched_at", "page"])
     return current.select(*FEED_FIELDS, F.col("run_id").alias("last_run_id"), "fetched_at")
 

@@ -1,14 +1,14 @@
 """Landing feed page responses continuously, releasing a run only when it is whole.
 
-Each micro-batch appends its page attempts to a staging table (one folder per
-batch, replaced if the batch is replayed).  A run is *closed* once the stream
+Each micro-batch appends its page attempts to a staging table (one committed
+version per batch, so a replayed batch adds nothing).  A run is *closed* once the stream
 has seen a request at least ``close_after`` later than the run's last attempt;
 feed runs are days apart and retries minutes apart, so no attempt of a closed
 run is still to come.  A closed run is then judged from its staged attempts:
 the counted attempt of every page must be good, or the run is refused.  The
-records of an accepted run are written to Bronze under ``run_id=<r>`` and the
-decision is recorded by a marker file, so a restart neither repeats nor loses
-a run.  ``flush`` closes the runs still open when the input ends.
+records of an accepted run are committed to Bronze as the version numbered by
+the run, and a refused run is recorded by a marker file, so a restart neither
+repeats nor loses a run.  ``flush`` closes the runs still open when the input ends.
 """
 
 from __future__ import annotations
@@ -17,13 +17,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maltflow.operators.pages import counted_attempts, explode_records, parse_attempts
 from maltflow.plans.layers import BRONZE_SCHEMA
-from maltflow.sources.files import json_sink
+from maltflow.sources.snapshots import SnapshotTable
 from maltflow.streaming.jobs import run_available
 
-ATTEMPT_COLUMNS = ["page_id", "run_id", "page", "requested_at", "http_status", "body"]
+ATTEMPT_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
 
 
 class RunLanding:
@@ -31,49 +39,46 @@ class RunLanding:
         self.spark = spark
         self.work = work.rstrip("/")
         self.close_after = close_after
+        self.staging = SnapshotTable(spark, f"{self.work}/staging")
+        self.bronze = SnapshotTable(spark, f"{self.work}/bronze", "json")
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._fs = self._jvm.org.apache.hadoop.fs.Path(self.work).getFileSystem(sc._jsc.hadoopConfiguration())
 
-    @property
-    def staging(self) -> str:
-        return f"{self.work}/staging"
+    def _refused_dir(self):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_refused")
 
-    @property
-    def bronze(self) -> str:
-        return f"{self.work}/bronze"
+    def refused(self) -> set[int]:
+        d = self._refused_dir()
+        if not self._fs.exists(d):
+            return set()
+        return {int(s.getPath().getName()) for s in self._fs.listStatus(d) if s.getPath().getName().isdigit()}
 
-    def _marker(self, kind: str, run_id: int):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_{kind}/{run_id}")
+    def released(self) -> list[int]:
+        """Runs whose records are in Bronze (one committed version per run)."""
+        return self.bronze.versions()
 
     def decided(self) -> set[int]:
-        out = set()
-        for kind in ("released", "refused"):
-            d = self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_{kind}")
-            if self._fs.exists(d):
-                out |= {int(s.getPath().getName()) for s in self._fs.listStatus(d) if s.getPath().getName().isdigit()}
-        return out
-
-    def _staged(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.staging}/batch=*")
+        return set(self.released()) | self.refused()
 
     def _decide(self, run_ids: list[int]) -> None:
-        staged = self._staged().select(*ATTEMPT_COLUMNS)
+        staged = self.staging.read_all(ATTEMPT_SCHEMA)
         for run_id in run_ids:
             attempts = parse_attempts(staged.where(F.col("run_id") == F.lit(run_id)))
             counted = counted_attempts(attempts).checkpoint()
             if counted.where(~F.col("good")).isEmpty():
-                records = explode_records(counted).select(*BRONZE_SCHEMA.fieldNames()).drop("run_id")
-                json_sink(records, f"{self.bronze}/run_id={run_id}")
-                kind = "released"
+                records = explode_records(counted).select(*BRONZE_SCHEMA.fieldNames())
+                self.bronze.commit(records, version=run_id)
             else:
-                kind = "refused"
-            self._fs.create(self._marker(kind, run_id), True).close()
+                marker = self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_refused/{run_id}")
+                if not self._fs.exists(marker):
+                    self._fs.create(marker, False).close()
 
     def _close_ready(self, final: bool) -> None:
-        if not self._fs.exists(self._jvm.org.apache.hadoop.fs.Path(self.staging)):
+        if not self.staging.versions():
             return
-        per_run = self._staged().groupBy("run_id").agg(F.max("requested_at").alias("last_at")).collect()
+        staged = self.staging.read_all(ATTEMPT_SCHEMA)
+        per_run = staged.groupBy("run_id").agg(F.max("requested_at").alias("last_at")).collect()
         if not per_run:
             return
         latest = max(r["last_at"] for r in per_run)
@@ -85,27 +90,16 @@ class RunLanding:
         self._decide(ready)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ATTEMPT_COLUMNS).write.mode("overwrite").parquet(f"{self.staging}/batch={batch_id}")
+        self.staging.commit(batch.select(*ATTEMPT_SCHEMA.fieldNames()), version=batch_id + 1)
         self._close_ready(final=False)
 
     def flush(self) -> None:
         """Closes every run still open (the input has ended)."""
         self._close_ready(final=True)
 
-    def released(self) -> list[int]:
-        d = self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_released")
-        if not self._fs.exists(d):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d) if s.getPath().getName().isdigit())
-
     def read_bronze(self) -> DataFrame:
         """Bronze records of the released runs."""
-        runs = self.released()
-        if not runs:
-            return self.spark.createDataFrame([], BRONZE_SCHEMA)
-        paths = [f"{self.bronze}/run_id={r}" for r in runs]
-        reader = self.spark.read.option("basePath", self.bronze).option("mode", "FAILFAST").schema(BRONZE_SCHEMA)
-        return reader.json(paths).select(*BRONZE_SCHEMA.fieldNames())
+        return self.bronze.read_all(BRONZE_SCHEMA)
 
 
 def bronze_from_pages(stream: DataFrame, work: str, close_after: timedelta = timedelta(days=1)) -> DataFrame:

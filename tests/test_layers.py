@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from maltflow.operators.aggregate import group_count, pivot_matrix, row_totals, stacked_series
 from maltflow.operators.pages import counted_attempts, parse_attempts, run_status
-from maltflow.plans.layers import PipelineSpec, medallion_pipeline, read_bronze, silver_schema, BRONZE_SCHEMA
+from maltflow.plans.layers import BRONZE_SCHEMA, PipelineSpec, medallion_pipeline, read_bronze, silver_schema
 from maltflow.session import fresh_folder
+from maltflow.sources.snapshots import SnapshotTable
 
 T0 = dt.datetime(2025, 1, 1, 7, 0, tzinfo=dt.timezone.utc)
 
@@ -84,11 +85,13 @@ def test_golden_payload_through_the_chain(spark):
     assert sorted(tuple(r) for r in gold.collect()) == sorted([
         ("North", "micro", 2), ("North", "unknown", 2), ("North", "large", 1), ("São Sul", "large", 1), ("East", "micro", 1),
     ])
-    silver = spark.read.schema(silver_schema(BRONZE_SCHEMA)).parquet(spec.path("silver"))
+    silver = spec.table(spark, "silver").read(silver_schema(BRONZE_SCHEMA))
     flagged = sorted(r["id"] for r in silver.where("missing_critical_fields").collect())
     assert silver.count() == 7 and flagged == ["2", "5", "6"]
     assert {r["ingestion_date"].replace(tzinfo=dt.timezone.utc) for r in silver.collect()} == {at}
-    log_text = open(spec.log_path.replace("file:", "")).read()
+    logs = os.listdir(spec.log_folder.replace("file:", ""))
+    log_text = "".join(open(os.path.join(spec.log_folder.replace("file:", ""), f)).read()
+                       for f in logs if f.endswith(".log"))
     for layer in ("BronzeLayer", "SilverLayer", "GoldLayer"):
         assert f"- {layer} - INFO - {layer[:-5].lower()} run started" in log_text
     assert "field phone has 2 null values" in log_text
@@ -106,14 +109,17 @@ def test_golden_payload_through_the_chain(spark):
 def test_failed_run_keeps_previous_bronze(spark):
     from maltflow.plans.layers import land_feed_pages
 
-    path = fresh_folder(spark, "bronze-keep")
+    bronze = SnapshotTable(spark, fresh_folder(spark, "bronze-keep"), "json")
     good = pages_df(spark, [(1, 1, 1, 0, 200, json.dumps(GOLDEN[:2]))])
-    land_feed_pages(good, f"{path}/bronze")
+    land_feed_pages(good, bronze)
     # A later feed whose only run has a truncated page lands nothing new.
     bad = pages_df(spark, [(2, 2, 1, 0, 200, "[{")])
-    result = land_feed_pages(bad, f"{path}/staging-check")
+    result = land_feed_pages(bad, bronze)
     assert result["landed"] == [] and result["failed"] == {2: [1]}
-    assert read_bronze(spark, f"{path}/bronze").count() == 2
+    assert read_bronze(bronze).count() == 2 and bronze.versions() == [1]
+    # Landing the same pages again adds nothing.
+    land_feed_pages(good, bronze)
+    assert read_bronze(bronze).count() == 2
 
 
 def test_edge_values_survive_partitioned_round_trip(spark):
@@ -126,7 +132,7 @@ def test_edge_values_survive_partitioned_round_trip(spark):
     gold = medallion_pipeline(spark, spec, pages_df(spark, [(1, 1, 1, 0, 200, json.dumps(records))]))
     got = sorted((r["state"] is None, r["state"] or "") for r in gold.collect())
     assert got == sorted([(False, s) for s in states if s] + [(True, "")])
-    silver = spark.read.schema(silver_schema(BRONZE_SCHEMA)).parquet(spec.path("silver"))
+    silver = spec.table(spark, "silver").read(silver_schema(BRONZE_SCHEMA))
     assert all(r["missing_critical_fields"] for r in silver.collect())
     assert {tuple(r["tags"]) for r in silver.collect()} == {("t",)}
-    assert os.path.exists(spec.log_path.replace("file:", ""))
+    assert os.listdir(spec.log_folder.replace("file:", ""))

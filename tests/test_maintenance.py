@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from maltflow.operators.aggregate import group_count
 from maltflow.plans import merges
 from maltflow.session import fresh_folder
-from maltflow.sources.files import partitioned_sink
 from maltflow.sources.snapshots import SnapshotTable
 from maltflow.sources.tables import brewery_feed, silver_breweries
 from maltflow.streaming import jobs
@@ -30,7 +29,7 @@ def test_incremental_build_restarts_without_loss_or_repeats(spark, odd_dir):
     # A run written but not recorded, as a job stopped mid-run leaves it.
     runs = sorted(r[0] for r in feed.select("run_id").distinct().collect())
     partial = feed.where(F.col("run_id") == runs[3]).limit(5)
-    partitioned_sink(partial, f"{path}/data/run_id={runs[3]}", "state")
+    partial.write.partitionBy("state").parquet(f"{path}/v={runs[3]}_stopped")
     table = merges.build_incrementally(spark, feed, path)
     again = merges.build_incrementally(spark, feed, path)
     cols = [c for c in table.columns if c != "ingestion_date"]
@@ -69,22 +68,25 @@ def test_uncommitted_version_is_never_read(spark):
     table = SnapshotTable(spark, fresh_folder(spark, "snap"))
     table.commit(spark.range(3).toDF("x"))
     # A version written without its commit marker, as a failed job leaves it.
-    spark.range(10).toDF("x").write.parquet(table.version_path(2))
+    spark.range(10).toDF("x").write.parquet(f"{table.path}/v=2_failed")
     assert table.current_version() == 1 and table.read().count() == 3
+    assert table.commit(spark.range(5).toDF("x")) == 2 and table.read().count() == 5
+    assert table.commit(spark.range(7).toDF("x"), version=2) == 2 and table.read().count() == 5
 
 
 def test_full_refresh_drops_absent_states_and_slice_prunes(spark, odd_dir):
-    path = fresh_folder(spark, "silver-existing")
-    partitioned_sink(silver_breweries(spark, odd_dir), path, "state")
+    table = SnapshotTable(spark, fresh_folder(spark, "silver-existing"))
+    table.commit(silver_breweries(spark, odd_dir), ["state"])
     feed = brewery_feed(spark, odd_dir)
     newest = feed.agg(F.max("run_id")).first()[0]
-    counts = merges.full_refresh(spark, path, feed.where(F.col("run_id") == newest), AT)
+    counts = merges.full_refresh(table, feed.where(F.col("run_id") == newest), AT)
     new_states = {r[0] if r[0] != "" else None for r in
                   feed.where((F.col("run_id") == newest) & F.col("state").isNotNull()).select("state").distinct().collect()}
     assert {r["state"] for r in counts.collect()} == new_states
-    folders = {d for d in os.listdir(path.replace("file:", "")) if d.startswith("state=")}
-    assert len(folders) == len(new_states)
-    sliced = merges.state_slice(spark, path, "Serra Alta")
+    folder = table.folder(table.current_version()).replace("file:", "")
+    assert len({d for d in os.listdir(folder) if d.startswith("state=")}) == len(new_states)
+    assert {r["state"] for r in table.read(merges.SILVER_SCHEMA).select("state").distinct().collect()} == new_states
+    sliced = merges.state_slice(table, "Serra Alta")
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(state" in plan and "Serra Alta" in plan
     assert sliced.where(F.col("state") != "Serra Alta").count() == 0

@@ -6,6 +6,7 @@ from maltflow.operators.pages import payload_to_rows
 from maltflow.plans.layers import land_feed_pages, read_bronze
 from maltflow.session import fresh_folder
 from maltflow.sources.rest import rest_source
+from maltflow.sources.snapshots import SnapshotTable
 from maltflow.sources.tables import FEED_RECORD_SCHEMA
 
 
@@ -16,13 +17,14 @@ def test_paged_endpoint_lands_only_whole_runs(spark, tmp_path):
     url = f"file://{tmp_path}/page{{page}}.json"
     pages = rest_source(spark, url, pages=2, run_id=7)
     assert sorted((r["page"], r["http_status"]) for r in pages.collect()) == [(1, 200), (2, 200)]
-    out = fresh_folder(spark, "rest")
-    assert land_feed_pages(pages, f"{out}/bronze")["landed"] == [7]
-    bronze = read_bronze(spark, f"{out}/bronze")
+    table = SnapshotTable(spark, fresh_folder(spark, "rest"), "json")
+    assert land_feed_pages(pages, table)["landed"] == [7]
+    bronze = read_bronze(table)
     assert sorted((r["id"], r["longitude"]) for r in bronze.collect()) == [("a", None), ("b", None), ("c", 1.5)]
     # A third page that cannot be fetched keeps the whole run out.
     missing = rest_source(spark, url, pages=3, run_id=8)
-    assert land_feed_pages(missing, f"{out}/bronze-2")["failed"] == {8: [3]}
+    assert land_feed_pages(missing, table)["failed"] == {8: [3]}
+    assert read_bronze(table).count() == 3 and table.versions() == [7]
 
 
 def test_payload_rows(spark):
