@@ -79,3 +79,15 @@ def top_per_group(df: DataFrame, group: str, measure: str, tie: str, n: int, ran
     """The first ``n`` rows per group by measure descending, ties by ``tie`` ascending."""
     w = Window.partitionBy(group).orderBy(F.desc(measure), F.asc(tie))
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= n)
+
+
+def distribution_report(gold: DataFrame, row: str = "state", column: str = "brewery_type",
+                        value: str = "brewery_count", values=None) -> DataFrame:
+    """The row by column matrix of a count table, with row totals, largest row first.
+
+    Groups with a NULL key are left out, absent cells stay NULL, and ties are
+    broken by the row key; nothing is collected except the column values."""
+    summed = group_sum(gold, [row, column], value)
+    wide = pivot_matrix(summed, row, column, value, values, reserved=("total",))
+    columns = [c for c in wide.columns if c != row]
+    return order_by_total(row_totals(wide, columns, "total"), "total", row)

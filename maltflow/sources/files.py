@@ -73,6 +73,12 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def partitioned_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads a partitioned Parquet table.  With a schema, keys keep its types
+    (text keys such as '01' and '1' stay apart); a filter on a key prunes folders."""
+    return parquet_scan(spark, path, schema)
+
+
 def full_refresh(df: DataFrame, path: str, format: str = "parquet", by=()) -> int:
     """Replaces the table at ``path`` whole with ``df`` as its next committed
     version, optionally partitioned; returns the version."""

@@ -136,3 +136,14 @@ def test_edge_values_survive_partitioned_round_trip(spark):
     assert all(r["missing_critical_fields"] for r in silver.collect())
     assert {tuple(r["tags"]) for r in silver.collect()} == {("t",)}
     assert os.listdir(spec.log_folder.replace("file:", ""))
+
+
+def test_distribution_report_orders_and_leaves_cells_missing(spark):
+    from maltflow.operators.aggregate import distribution_report
+
+    # Made up for the test: Gold rows with a tie, a NULL state and a sparse cell.
+    gold = spark.createDataFrame(
+        [("North", "micro", 2), ("North", "large", 1), ("East", "micro", 3), ("West", "large", 3), (None, "micro", 9)],
+        "state string, brewery_type string, brewery_count bigint")
+    rows = [tuple(r) for r in distribution_report(gold).collect()]
+    assert rows == [("East", None, 3, 3), ("North", 1, 2, 3), ("West", 3, None, 3)]
