@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz
+from maltflow.operators.sequence import exact_median
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -65,9 +66,11 @@ def centroids(points: DataFrame, key: str = "state") -> DataFrame:
 
 
 def outliers(points: DataFrame, key: str = "state", degrees: float = 5.0) -> DataFrame:
-    """Points further than ``degrees`` in latitude or longitude from their group's median."""
+    """Points further than ``degrees`` in latitude or longitude from their group's median.
+
+    The medians are exact and computed without holding a group in one task."""
     pts = points.where(F.col(key).isNotNull())
-    medians = pts.groupBy(key).agg(F.median("latitude").alias("median_lat"), F.median("longitude").alias("median_lon"))
+    medians = exact_median(pts, key, "latitude", "median_lat").join(exact_median(pts, key, "longitude", "median_lon"), key)
     joined = pts.join(medians, key)
     far = (F.abs(F.col("latitude") - F.col("median_lat")) > degrees) | (
         F.abs(F.col("longitude") - F.col("median_lon")) > degrees

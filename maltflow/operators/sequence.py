@@ -43,3 +43,36 @@ def running_max(df: DataFrame, part, pos: str, value: str, out: str, block: int
     cond = [local[p].eqNullSafe(carry[p]) for p in part] + [local["_blk"] == carry["_blk"]]
     joined = local.join(carry, cond, "left").select(local["*"], carry["_carry"])
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_blk", "_local", "_carry")
+
+
+def exact_median(df: DataFrame, group: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``group`` (mean of the two middle values for
+    an even count), without gathering a group's values in one task.
+
+    Rows are range-partitioned on (group, value), so a group holding most rows
+    is spread over many partitions; each row's rank is its rank inside its
+    partition plus the group's row counts in earlier partitions (a small table
+    of one row per group and partition).  Only the one or two middle rows of
+    each group are kept and averaged."""
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(group, value).where(F.col(value).isNotNull())
+    ranged = rows.repartitionByRange(n_parts, group, value).withColumn("_pid", F.spark_partition_id())
+    in_part = Window.partitionBy(group, "_pid")
+    # Range boundaries come from sampling, so ranks and counts are taken in one
+    # pass and written out before the two uses below.
+    local = ranged.select(
+        group, value, "_pid",
+        F.row_number().over(in_part.orderBy(value)).alias("_local"),
+        F.count(F.lit(1)).over(in_part).alias("_n"),
+    ).checkpoint()
+    per_part = local.select(group, "_pid", "_n").distinct()
+    w = Window.partitionBy(group).orderBy("_pid")
+    offsets = per_part.select(
+        group, "_pid",
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
+    )
+    ranked = local.join(offsets, [group, "_pid"]).withColumn("_rank", F.col("_local") + F.col("_before"))
+    middle = (F.col("_rank") == F.floor((F.col("_total") + 1) / 2)) | (F.col("_rank") == F.floor(F.col("_total") / 2) + 1)
+    return ranked.where(middle).groupBy(group).agg(F.avg(value).alias(out))

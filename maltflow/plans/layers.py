@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from maltflow.operators.aggregate import group_count
 from maltflow.operators.clean import refine
-from maltflow.operators.pages import counted_attempts, explode_records, parse_attempts, run_status
+from maltflow.operators.pages import bad_pages, counted_attempts, explode_records, parse_attempts, run_status
 from maltflow.operators.quality import null_counts, warn_null_counts
 from maltflow.plans.runlog import RunLog
 from maltflow.sources.snapshots import SnapshotTable
@@ -79,17 +79,20 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     """Lands the records of every run whose counted pages are all good, each
     run committed to Bronze as its own version; runs already landed are skipped.
 
-    Returns {"landed": [run ids], "failed": {run id: [bad pages]}}.  The run
-    statuses (one small row per run) are computed before anything is written.
+    Returns {"landed": [run ids], "failed": {run id: number of bad pages}}.
+    The run statuses (one small row per run) are computed before anything is
+    written; the bad pages of each refused run are committed to the table
+    ``rejected_pages(bronze)``.
     """
     attempts = parse_attempts(pages)
-    status = run_status(attempts).select("run_id", "lands", "bad_page_list").collect()
+    status = run_status(attempts).select("run_id", "lands", "bad_pages").collect()
     landed = sorted(r["run_id"] for r in status if r["lands"])
-    failed = {r["run_id"]: list(r["bad_page_list"]) for r in status if not r["lands"]}
-    for run_id, bad in sorted(failed.items()):
-        msg = f"run {run_id} not landed: bad pages {bad}"
+    failed = {r["run_id"]: r["bad_pages"] for r in status if not r["lands"]}
+    rejected = rejected_pages(bronze)
+    for run_id, n in sorted(failed.items()):
+        rejected.commit(bad_pages(attempts.where(F.col("run_id") == F.lit(run_id))), version=run_id)
         if log is not None:
-            log.warning("BronzeLayer", msg)
+            log.warning("BronzeLayer", f"run {run_id} not landed: {n} bad pages, listed in {rejected.path}")
     done = set(bronze.versions())
     for run_id in landed:
         if run_id in done:
@@ -101,6 +104,11 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     return {"landed": landed, "failed": failed}
 
 
+def rejected_pages(bronze: SnapshotTable) -> SnapshotTable:
+    """Bad pages of the runs that were refused, one committed version per run."""
+    return SnapshotTable(bronze.spark, f"{bronze.path}/_rejected")
+
+
 def read_bronze(bronze: SnapshotTable, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
     """Bronze: the records of every landed run."""
     return bronze.read_all(schema)

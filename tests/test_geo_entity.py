@@ -146,3 +146,21 @@ def test_type_model_beats_majority_on_held_out_ids(spark, data_dir):
         counts[r["normal_type"]] = counts.get(r["normal_type"], 0) + 1
     majority = max(counts.values()) / len(scored)
     assert accuracy >= majority + 0.10, (accuracy, majority)
+
+
+def test_exact_median_matches_python(spark):
+    import statistics
+
+    from maltflow.operators.sequence import exact_median
+
+    # Made up for the test: one group holding most values, ties, odd and even counts.
+    rnd = random.Random(9)
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(997)] + [("b", 1.0), ("b", 4.0), ("c", 2.5)]
+    rows += [("d", float(i)) for i in range(10)] + [("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["m"] for r in exact_median(df, "g", "v", "m", partitions=7).collect()}
+    expected = {}
+    for g, v in rows:
+        if v is not None:
+            expected.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in expected.items()}

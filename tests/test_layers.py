@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from maltflow.operators.aggregate import group_count, pivot_matrix, row_totals, stacked_series
-from maltflow.operators.pages import counted_attempts, parse_attempts, run_status
+from maltflow.operators.pages import bad_pages, counted_attempts, parse_attempts, run_status
 from maltflow.plans.layers import BRONZE_SCHEMA, PipelineSpec, medallion_pipeline, read_bronze, silver_schema
 from maltflow.session import fresh_folder
 from maltflow.sources.snapshots import SnapshotTable
@@ -70,7 +70,9 @@ def test_attempt_classification_and_run_status(spark):
     assert by_id[8]["reason"] == "not_records"
     status = {r["run_id"]: r for r in run_status(parse_attempts(pages_df(spark, rows))).collect()}
     assert status[1]["lands"] and status[1]["records"] == 8 and status[1]["failed_attempts"] == 1
-    assert not status[2]["lands"] and status[2]["bad_pages"] == 2 and status[2]["bad_page_list"] == [2, 3]
+    assert not status[2]["lands"] and status[2]["bad_pages"] == 2
+    bad = bad_pages(parse_attempts(pages_df(spark, rows))).where("run_id = 2").collect()
+    assert sorted((r["page"], r["reason"]) for r in bad) == [(2, "not_records"), (3, "not_records")]
     # Equal request times: the larger page_id counts, and it is an HTTP error.
     assert not status[3]["lands"]
     counted = counted_attempts(parse_attempts(pages_df(spark, rows))).where("run_id = 3").collect()
@@ -115,7 +117,11 @@ def test_failed_run_keeps_previous_bronze(spark):
     # A later feed whose only run has a truncated page lands nothing new.
     bad = pages_df(spark, [(2, 2, 1, 0, 200, "[{")])
     result = land_feed_pages(bad, bronze)
-    assert result["landed"] == [] and result["failed"] == {2: [1]}
+    assert result["landed"] == [] and result["failed"] == {2: 1}
+    from maltflow.plans.layers import rejected_pages
+
+    assert [tuple(r) for r in rejected_pages(bronze).read_all(
+        bad_pages(parse_attempts(bad)).schema).select("run_id", "page", "reason").collect()] == [(2, 1, "malformed_body")]
     assert read_bronze(bronze).count() == 2 and bronze.versions() == [1]
     # Landing the same pages again adds nothing.
     land_feed_pages(good, bronze)

@@ -23,7 +23,7 @@ def test_paged_endpoint_lands_only_whole_runs(spark, tmp_path):
     assert sorted((r["id"], r["longitude"]) for r in bronze.collect()) == [("a", None), ("b", None), ("c", 1.5)]
     # A third page that cannot be fetched keeps the whole run out.
     missing = rest_source(spark, url, pages=3, run_id=8)
-    assert land_feed_pages(missing, table)["failed"] == {8: [3]}
+    assert land_feed_pages(missing, table)["failed"] == {8: 1}
     assert read_bronze(table).count() == 3 and table.versions() == [7]
 
 
