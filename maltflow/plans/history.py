@@ -79,25 +79,32 @@ LEFT JOIN c p ON p.run_id = runs.prev_run AND p.state IS NOT DISTINCT FROM c.sta
 
 
 def openings_closures_by_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: active ids, ids seen for the first time, ids gone since the previous run."""
+    """Per run: active ids, ids seen for the first time, ids gone since the previous run.
+
+    One window per id over its runs (never more rows than runs) marks each
+    appearance as first or not and as followed by the next run or not; one
+    aggregate then counts appearances per run and departures per following run."""
     feed = brewery_feed(spark, root)
-    present = feed.select("id", "run_id").distinct()
+    # One row per feed run: the number of runs does not grow with the data.
     seq = run_sequence(feed)
-    active = present.groupBy("run_id").agg(F.count(F.lit(1)).alias("active"))
-    first = present.groupBy("id").agg(F.min("run_id").alias("run_id")).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("new_ids")
-    )
-    # An id present in run P and absent from the next run N is gone in N.
-    following = present.join(seq.select("run_id", "next_run_id"), "run_id").where(F.col("next_run_id").isNotNull())
-    gone = (
-        following.alias("f")
-        .join(present.alias("p"), (F.col("f.id") == F.col("p.id")) & (F.col("f.next_run_id") == F.col("p.run_id")), "left_anti")
-        .groupBy(F.col("next_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("gone_ids"))
+    present = feed.select("id", "run_id").distinct().join(F.broadcast(seq), "run_id")
+    w = Window.partitionBy("id").orderBy("run_id")
+    marked = present.select(
+        "run_id", "next_run_id",
+        F.lag("run_id").over(w).isNull().alias("_first"),
+        F.lead("run_id").over(w).alias("_next_seen"),
     )
-    return (
-        active.join(first, "run_id", "left").join(gone, "run_id", "left")
-        .select("run_id", "active", F.coalesce("new_ids", F.lit(0)).alias("new_ids"),
-                F.coalesce("gone_ids", F.lit(0)).alias("gone_ids"))
+    gone = F.col("next_run_id").isNotNull() & ~F.col("_next_seen").eqNullSafe(F.col("next_run_id"))
+    events = marked.select(F.explode(F.array(
+        F.struct(F.col("run_id").alias("run_id"), F.lit(1).alias("active"),
+                 F.col("_first").cast("int").alias("new"), F.lit(0).alias("gone")),
+        F.struct(F.col("next_run_id").alias("run_id"), F.lit(0).alias("active"), F.lit(0).alias("new"),
+                 gone.cast("int").alias("gone")),
+    )).alias("e")).select("e.*").where(F.col("run_id").isNotNull())
+    return events.groupBy("run_id").agg(
+        F.sum("active").cast("bigint").alias("active"),
+        F.sum("new").cast("bigint").alias("new_ids"),
+        F.sum("gone").cast("bigint").alias("gone_ids"),
     )
 
 
