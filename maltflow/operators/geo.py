@@ -91,10 +91,22 @@ def pairs_within(points: DataFrame, km: float) -> DataFrame:
     ).where(F.col("distance_km") <= km)
 
 
-def nearest_neighbours(points: DataFrame, first_edge_km: float = 2.0, growth: float = 8.0) -> DataFrame:
+def typical_spacing_km(points: DataFrame) -> float:
+    """Rough distance between neighbouring points: one-degree cells (about 111 km
+    across) divided by the square root of the points per occupied cell."""
+    stats = points.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.approx_count_distinct(F.struct(F.floor("latitude"), F.floor("longitude"))).alias("cells"),
+    ).first()
+    if not stats["n"]:
+        return 1.0
+    return 111.2 / math.sqrt(stats["n"] / max(stats["cells"], 1))
+
+
+def nearest_neighbours(points: DataFrame, first_edge_km: float | None = None, growth: float = 8.0) -> DataFrame:
     """For every point, the nearest other point (ties to the smaller id) and the distance.
 
-    Rounds grow the cube edge.  A point is settled in a round when its best
+    The first cube edge is the points' typical spacing unless given; rounds grow it.  A point is settled in a round when its best
     candidate is no further (in a straight line) than the edge: any closer
     point would then lie in a neighbouring cube and would have been seen.
     Unsettled points go on to the next round; the last round's cubes span
@@ -102,7 +114,7 @@ def nearest_neighbours(points: DataFrame, first_edge_km: float = 2.0, growth: fl
     base = points.select("id", "latitude", "longitude")
     pending = base
     settled = []
-    edge = first_edge_km
+    edge = first_edge_km or min(max(typical_spacing_km(base), 0.5), 1000.0)
     while True:
         last = edge >= 2 * EARTH_RADIUS_KM
         q = _neighbour_cells(pending, edge).alias("q")
