@@ -121,3 +121,51 @@ def test_streams_resume_after_a_stop(spark, odd_dir):
     )
     assert rows_of(counts) == rows_of(expected)
     assert rows_of(dedup) == rows_of(feed.distinct())
+
+
+def test_landing_and_upsert_streams_resume_after_a_stop(spark, odd_dir):
+    from maltflow.plans.layers import BRONZE_SCHEMA, land_feed_pages, read_bronze
+    from maltflow.sources.tables import feed_pages
+    from maltflow.streaming.landing import bronze_from_pages
+
+    pages = feed_pages(spark, odd_dir)
+    middle = pages.select(F.percentile_approx("requested_at", 0.5)).first()[0]
+    landing = fresh_folder(spark, "page-landing")
+    work = fresh_folder(spark, "page-stream")
+
+    def stream():
+        return spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    def land(df):
+        ordered = df.withColumn("_s", F.ntile(2).over(Window.orderBy("requested_at")))
+        for i in (1, 2):
+            ordered.where(F.col("_s") == i).drop("_s").coalesce(1).write.mode("append").parquet(landing)
+
+    land(pages.where(F.col("requested_at") <= middle))
+    bronze_from_pages(stream(), work)
+    land(pages.where(F.col("requested_at") > middle))
+    streamed = bronze_from_pages(stream(), work)
+    batch = SnapshotTable(spark, fresh_folder(spark, "page-batch"), "json")
+    land_feed_pages(pages, batch)
+    assert rows_of(streamed.select(*BRONZE_SCHEMA.fieldNames())) == rows_of(read_bronze(batch))
+
+    feed = brewery_feed(spark, odd_dir)
+    middle = feed.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    feed_landing, current_work, silver_work = (fresh_folder(spark, n) for n in ("feed-landing", "current", "silver"))
+
+    def feed_stream():
+        return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(feed_landing)
+
+    _land_files(spark, feed.where(F.col("fetched_at") <= middle), feed_landing, 2)
+    jobs.current_state_upsert(feed_stream(), current_work)
+    jobs.silver_from_feed(feed_stream(), silver_work)
+    _land_files(spark, feed.where(F.col("fetched_at") > middle), feed_landing, 2)
+    current = jobs.current_state_upsert(feed_stream(), current_work)
+    silver = jobs.silver_from_feed(feed_stream(), silver_work)
+    expected = (
+        feed.withColumn("_r", F.row_number().over(
+            Window.partitionBy("id").orderBy(F.desc("run_id"), F.desc("fetched_at"), F.desc("page"))))
+        .where("_r = 1").drop("_r", "page").withColumnRenamed("run_id", "last_run_id")
+    )
+    assert rows_of(current) == rows_of(expected.select(*current.columns))
+    assert silver.count() == feed.where(F.col("state").isNotNull()).count()
