@@ -43,3 +43,29 @@ def test_gold_reads_two_columns(spark, sf0001):
 def test_aggregates_combine_map_side(spark, sf0001):
     text = plan(history.brewery_current_state(spark, sf0001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_hot_state_is_split_across_writers(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from maltflow.session import fresh_folder
+    from maltflow.sources.files import partitioned_sink
+
+    # Made up for the test: one state holds a third of the rows.
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("S"), (F.col("id") % 50).cast("string"))).alias("state"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+        path = fresh_folder(spark, "hot-state")
+        partitioned_sink(rows, path, "state")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    # Adaptive execution splits the oversized partition holding the hot state.
+    hot = [f for f in os.listdir(os.path.join(path.replace("file:", ""), "state=HOT")) if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert spark.read.parquet(path).where("state = 'HOT'").count() == 100_000
