@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from maltflow.operators.aggregate import group_count
 from maltflow.operators.clean import refine
-from maltflow.operators.pages import bad_pages, counted_attempts, explode_records, parse_attempts, run_status
+from maltflow.operators.pages import bad_pages, counted_attempts, explode_records, landing_status, parse_attempts
 from maltflow.operators.quality import null_counts, warn_null_counts
 from maltflow.plans.runlog import RunLog
 from maltflow.sources.snapshots import SnapshotTable
@@ -84,22 +84,21 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     written; the bad pages of each refused run are committed to the table
     ``rejected_pages(bronze)``.
     """
-    attempts = parse_attempts(pages)
-    status = run_status(attempts).select("run_id", "lands", "bad_pages").collect()
+    status = landing_status(pages).collect()
     landed = sorted(r["run_id"] for r in status if r["lands"])
     failed = {r["run_id"]: r["bad_pages"] for r in status if not r["lands"]}
     rejected = rejected_pages(bronze)
     for run_id, n in sorted(failed.items()):
-        rejected.commit(bad_pages(attempts.where(F.col("run_id") == F.lit(run_id))), version=run_id)
+        rejected.commit(bad_pages(pages.where(F.col("run_id") == F.lit(run_id))), version=run_id)
         if log is not None:
             log.warning("BronzeLayer", f"run {run_id} not landed: {n} bad pages, listed in {rejected.path}")
     done = set(bronze.versions())
     for run_id in landed:
         if run_id in done:
             continue
-        # The run filter sits below the parse, so each write parses only its run's pages.
-        run_pages = attempts.where(F.col("run_id") == F.lit(run_id))
-        records = explode_records(counted_attempts(run_pages))
+        # The run filter reaches the scan, so each write reads and parses only its run's pages.
+        run_pages = pages.where(F.col("run_id") == F.lit(run_id))
+        records = explode_records(parse_attempts(counted_attempts(run_pages)))
         bronze.commit(records.select(*BRONZE_SCHEMA.fieldNames()), version=run_id)
     return {"landed": landed, "failed": failed}
 

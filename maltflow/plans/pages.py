@@ -73,7 +73,7 @@ FROM a GROUP BY run_id, page HAVING count(*) >= 2
 
 def feed_schema_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Which top-level keys the records of each run carry, with which JSON kinds."""
-    counted = counted_attempts(parse_attempts(feed_pages(spark, root))).where("good")
+    counted = parse_attempts(counted_attempts(feed_pages(spark, root))).where("good")
     return record_keys(counted).groupBy("run_id", "field").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("records")
     )

@@ -64,8 +64,7 @@ class RunLanding:
     def _decide(self, run_ids: list[int]) -> None:
         staged = self.staging.read_all(ATTEMPT_SCHEMA)
         for run_id in run_ids:
-            attempts = parse_attempts(staged.where(F.col("run_id") == F.lit(run_id)))
-            counted = counted_attempts(attempts).checkpoint()
+            counted = parse_attempts(counted_attempts(staged.where(F.col("run_id") == F.lit(run_id)))).checkpoint()
             if counted.where(~F.col("good")).isEmpty():
                 records = explode_records(counted).select(*BRONZE_SCHEMA.fieldNames())
                 self.bronze.commit(records, version=run_id)

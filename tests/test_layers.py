@@ -71,7 +71,7 @@ def test_attempt_classification_and_run_status(spark):
     status = {r["run_id"]: r for r in run_status(parse_attempts(pages_df(spark, rows))).collect()}
     assert status[1]["lands"] and status[1]["records"] == 8 and status[1]["failed_attempts"] == 1
     assert not status[2]["lands"] and status[2]["bad_pages"] == 2
-    bad = bad_pages(parse_attempts(pages_df(spark, rows))).where("run_id = 2").collect()
+    bad = bad_pages(pages_df(spark, rows)).where("run_id = 2").collect()
     assert sorted((r["page"], r["reason"]) for r in bad) == [(2, "not_records"), (3, "not_records")]
     # Equal request times: the larger page_id counts, and it is an HTTP error.
     assert not status[3]["lands"]
@@ -121,7 +121,7 @@ def test_failed_run_keeps_previous_bronze(spark):
     from maltflow.plans.layers import rejected_pages
 
     assert [tuple(r) for r in rejected_pages(bronze).read_all(
-        bad_pages(parse_attempts(bad)).schema).select("run_id", "page", "reason").collect()] == [(2, 1, "malformed_body")]
+        bad_pages(bad).schema).select("run_id", "page", "reason").collect()] == [(2, 1, "malformed_body")]
     assert read_bronze(bronze).count() == 2 and bronze.versions() == [1]
     # Landing the same pages again adds nothing.
     land_feed_pages(good, bronze)
