@@ -186,3 +186,58 @@ SELECT id, version, valid_from_run, lead(valid_from_run) OVER (PARTITION BY id O
     TRACKED_FIELDS) + """
 FROM versions
 """
+
+
+def field_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tracked field changes between consecutive appearances of a
+    brewery, and how many breweries it changed for.
+
+    The window runs per id over one row per run; the changes are stacked as
+    (field, id) pairs and counted in one aggregate."""
+    fields = list(TRACKED_FIELDS)
+    reps = run_representatives(brewery_feed(spark, root).select("id", "run_id", "fetched_at", "page", *fields))
+    w = Window.partitionBy("id").orderBy("run_id")
+    with_prev = reps.select("id", "run_id", F.lag("run_id").over(w).alias("_prev_run"),
+                            *fields, *[F.lag(f).over(w).alias(f"_prev_{f}") for f in fields])
+    changes = with_prev.where(F.col("_prev_run").isNotNull()).select(
+        "id",
+        F.explode(F.array(*[
+            F.struct(F.lit(f).alias("field"), (~F.col(f).eqNullSafe(F.col(f"_prev_{f}"))).alias("changed"))
+            for f in fields
+        ])).alias("c"),
+    ).select("id", "c.field", "c.changed")
+    return changes.groupBy("field").agg(
+        F.count_if("changed").alias("changes"),
+        F.count_distinct(F.when(F.col("changed"), F.col("id"))).alias("breweries"),
+    )
+
+
+FIELD_CHANGE_COUNTS_SQL = _REPS_SQL + """
+, pairs AS (
+  SELECT id, run_id, lag(run_id) OVER w AS prev_run, """ + ", ".join(
+    f"{f} IS DISTINCT FROM lag({f}) OVER w AS ch_{f}" for f in TRACKED_FIELDS
+) + """
+  FROM reps WINDOW w AS (PARTITION BY id ORDER BY run_id)
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, CAST(count(*) FILTER (WHERE ch_{f}) AS BIGINT) AS changes, "
+    f"CAST(count(DISTINCT id) FILTER (WHERE ch_{f}) AS BIGINT) AS breweries FROM pairs WHERE prev_run IS NOT NULL"
+    for f in TRACKED_FIELDS
+)
+
+
+def type_mix_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries per normal type in every run (one representative row per id and run)."""
+    reps = run_representatives(brewery_feed(spark, root).select("id", "run_id", "fetched_at", "page", "brewery_type"))
+    return reps.groupBy("run_id", normal_type("brewery_type").alias("brewery_type")).agg(
+        F.count(F.lit(1)).alias("breweries")
+    )
+
+
+TYPE_MIX_BY_RUN_SQL = _REPS_SQL + """
+SELECT run_id,
+       CASE WHEN brewery_type IS NULL OR trim(brewery_type) = '' THEN 'unknown' ELSE lower(trim(brewery_type)) END
+         AS brewery_type,
+       CAST(count(*) AS BIGINT) AS breweries
+FROM reps GROUP BY 1, 2
+"""
