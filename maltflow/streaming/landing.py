@@ -1,7 +1,9 @@
 """Landing feed page responses continuously, releasing a run only when it is whole.
 
 Each micro-batch appends its page attempts to a staging table (one committed
-version per batch, so a replayed batch adds nothing).  A run is *closed* once the stream
+version per batch, partitioned by run, so a replayed batch adds nothing and a
+run's attempts are read by partition pruning), and folds its latest request
+time per run into a small run summary (one row per run).  A run is *closed* once the stream
 has seen a request at least ``close_after`` later than the run's last attempt;
 feed runs are days apart and retries minutes apart, so no attempt of a closed
 run is still to come.  A closed run is then judged from its staged attempts:
@@ -34,12 +36,19 @@ ATTEMPT_SCHEMA = T.StructType([
 ])
 
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("last_at", T.TimestampType()),
+])
+
+
 class RunLanding:
     def __init__(self, spark: SparkSession, work: str, close_after: timedelta = timedelta(days=1)):
         self.spark = spark
         self.work = work.rstrip("/")
         self.close_after = close_after
         self.staging = SnapshotTable(spark, f"{self.work}/staging")
+        self.summary = SnapshotTable(spark, f"{self.work}/runs")
         self.bronze = SnapshotTable(spark, f"{self.work}/bronze", "json")
         sc = spark.sparkContext
         self._jvm = sc._jvm
@@ -74,10 +83,9 @@ class RunLanding:
                     self._fs.create(marker, False).close()
 
     def _close_ready(self, final: bool) -> None:
-        if not self.staging.versions():
+        if not self.summary.versions():
             return
-        staged = self.staging.read_all(ATTEMPT_SCHEMA)
-        per_run = staged.groupBy("run_id").agg(F.max("requested_at").alias("last_at")).collect()
+        per_run = self.summary.read(SUMMARY_SCHEMA).collect()
         if not per_run:
             return
         latest = max(r["last_at"] for r in per_run)
@@ -89,7 +97,15 @@ class RunLanding:
         self._decide(ready)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.staging.commit(batch.select(*ATTEMPT_SCHEMA.fieldNames()), version=batch_id + 1)
+        version = batch_id + 1
+        attempts = batch.select(*ATTEMPT_SCHEMA.fieldNames())
+        self.staging.commit(attempts, ["run_id"], version=version)
+        if version not in self.summary.versions():
+            latest = attempts.groupBy("run_id").agg(F.max("requested_at").alias("last_at"))
+            if self.summary.versions():
+                latest = latest.unionByName(self.summary.read(SUMMARY_SCHEMA))
+            folded = latest.groupBy("run_id").agg(F.max("last_at").alias("last_at"))
+            self.summary.commit(folded, version=version)
         self._close_ready(final=False)
 
     def flush(self) -> None:
