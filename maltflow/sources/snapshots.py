@@ -84,9 +84,11 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed version in {self.path}")
         return self._load([self.folder(version)], schema)
 
-    def read_all(self, schema: T.StructType) -> DataFrame:
-        """All committed versions together (empty with the schema when none)."""
-        folders = [self.folder(v) for v in self.versions()]
+    def read_all(self, schema: T.StructType, after: int | None = None) -> DataFrame:
+        """All committed versions together, or those numbered above ``after``
+        (empty with the schema when there are none)."""
+        markers = self._markers()
+        folders = [f"{self.path}/v={v}_{markers[v]}" for v in sorted(markers) if after is None or v > after]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self._load(folders, schema)

@@ -113,27 +113,37 @@ def daily_update_events(stream: DataFrame, work: str, state_partitions: int | No
     return pairs.groupBy(utc_day.alias("day")).agg(F.count(F.lit(1)).alias("events"))
 
 
-def current_state_upsert(stream: DataFrame, work: str, state_partitions: int | None = None) -> DataFrame:
+def current_state_upsert(stream: DataFrame, work: str, state_partitions: int | None = None,
+                         compact_every: int = 50) -> DataFrame:
     """Each brewery's newest record (greatest run_id, then fetched_at, then page),
     kept by a streaming aggregate keyed by id.
 
-    Each batch emits only the ids it changed, appended under its own batch
-    folder; the table keyed by id is the newest row per id over those
-    folders, so a late page of an older run never replaces a newer row."""
+    Each batch emits only the ids it changed, committed as that batch's version
+    of a change table; every ``compact_every`` batches the newest row per id is
+    committed as a snapshot.  The table keyed by id is the newest row per id
+    over the latest snapshot and the changes after it, so reads stay bounded
+    and a late page of an older run never replaces a newer row."""
     payload = [c for c in FEED_FIELDS if c != "id"] + ["run_id", "fetched_at", "page"]
     newest = stream.groupBy("id").agg(
         F.max_by(F.struct(*payload), F.struct("run_id", "fetched_at", "page")).alias("_row")
     ).select("id", "_row.*")
-    sink = f"{work}/upserts"
+    def current(spark: SparkSession) -> DataFrame:
+        snapshots = SnapshotTable(spark, f"{work}/snapshots")
+        base = snapshots.current_version()
+        rows = SnapshotTable(spark, f"{work}/changes").read_all(newest.schema, after=base)
+        if base is not None:
+            rows = rows.unionByName(snapshots.read(newest.schema))
+        return latest_rows(rows, ["id"], ["run_id", "fetched_at", "page"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        SnapshotTable(batch.sparkSession, sink).commit(batch, version=batch_id + 1)
+        version = batch_id + 1
+        SnapshotTable(batch.sparkSession, f"{work}/changes").commit(batch, version=version)
+        if version % compact_every == 0:
+            SnapshotTable(batch.sparkSession, f"{work}/snapshots").commit(current(batch.sparkSession), version=version)
 
     run_available(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint",
                   _spark(stream), state_partitions)
-    table = SnapshotTable(_spark(stream), sink).read_all(newest.schema)
-    current = latest_rows(table, ["id"], ["run_id", "fetched_at", "page"])
-    return current.select(*FEED_FIELDS, F.col("run_id").alias("last_run_id"), "fetched_at")
+    return current(_spark(stream)).select(*FEED_FIELDS, F.col("run_id").alias("last_run_id"), "fetched_at")
 
 
 def log_error_alerts(stream: DataFrame, work: str) -> DataFrame:

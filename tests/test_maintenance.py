@@ -157,10 +157,10 @@ def test_landing_and_upsert_streams_resume_after_a_stop(spark, odd_dir):
         return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(feed_landing)
 
     _land_files(spark, feed.where(F.col("fetched_at") <= middle), feed_landing, 2)
-    jobs.current_state_upsert(feed_stream(), current_work)
+    jobs.current_state_upsert(feed_stream(), current_work, compact_every=3)
     jobs.silver_from_feed(feed_stream(), silver_work)
     _land_files(spark, feed.where(F.col("fetched_at") > middle), feed_landing, 2)
-    current = jobs.current_state_upsert(feed_stream(), current_work)
+    current = jobs.current_state_upsert(feed_stream(), current_work, compact_every=3)
     silver = jobs.silver_from_feed(feed_stream(), silver_work)
     expected = (
         feed.withColumn("_r", F.row_number().over(
