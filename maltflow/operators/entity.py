@@ -3,8 +3,8 @@ names, breweries linked by shared contacts, and missing types.
 
 None of these compares all pairs of a group.  Exact duplicates meet by key;
 near duplicates meet through rare name trigrams (prefix filtering), which is
-exact for a Jaccard threshold; shared contacts are resolved by iterated
-minimum-label propagation over the id-contact graph.
+exact for a Jaccard threshold; shared contacts are resolved by star
+contraction of the id-contact graph.
 """
 
 from __future__ import annotations
@@ -65,31 +65,58 @@ def similar_pairs(records: DataFrame, block: str, tokens: str, num: int = 4, den
     )
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-attached to the node's smallest
+    neighbourhood member (itself included)."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        F.col("src").alias("_u"), F.least("src", "_m").alias("_m"))
+    moved = edges.where(F.col("dst") > F.col("src")).join(least, F.col("src") == F.col("_u")).select(
+        F.col("dst").alias("a"), F.col("_m").alias("b"))
+    return _both_ways(moved)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are attached to the smallest of them."""
+    smaller = edges.where(F.col("dst") <= F.col("src"))
+    least = smaller.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        F.col("src").alias("_u"), F.least("src", "_m").alias("_m"))
+    attached = smaller.join(least, F.col("src") == F.col("_u")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
+    roots = least.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
+    return _both_ways(attached.unionByName(roots))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Components of the graph linking ids through shared keys.
 
-    ``edges`` has (id, key).  Labels start as the ids; each round a key takes
-    the smallest label of its ids and each id the smallest label of its keys,
-    until nothing changes.  Then every id carries the smallest id of its
-    component.  Labels are checkpointed each round to keep plans short."""
-    edges = edges.select("id", "key").distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    ``edges`` has (id, key).  Ids and keys are nodes of one graph; alternating
+    large-star and small-star steps (aggregates and joins, never a gathered
+    neighbour list) turn every component into a star around its smallest node
+    in a number of rounds that grows with log(n), not with the diameter.  Each
+    id then gets the smallest id of its component.  The edge list is
+    checkpointed each round to keep plans short."""
+    links = edges.select(F.col("id").cast("string").alias("_id"), F.concat(F.lit("\u0000key:"), "key").alias("_key"))
+    ids = links.select(F.col("_id").alias("node")).distinct()
+    current = _both_ways(links.select(F.col("_id").alias("a"), F.col("_key").alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(key_min, "key").groupBy("id").agg(F.min("label").alias("_new"))
-            .join(labels, "id")
-            .select("id", F.least("label", "_new").alias("label"), (F.col("_new") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        if new.where("_moved").isEmpty():
-            labels = new.drop("_moved")
+        stepped = _small_star(_large_star(current)).checkpoint()
+        changed = stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count()
+        current = stepped
+        if changed == 0:
             break
-        labels = new.drop("_moved")
     else:
-        raise RuntimeError("component labels did not settle")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+        raise RuntimeError("components did not settle")
+    # Every node now hangs off its component's smallest node.
+    root = current.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        F.col("src").alias("node"), F.least("src", "_m").alias("root"))
+    labelled = ids.join(root, "node")
+    first = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labelled.join(first, "root").select(F.col("node").alias("id"), "component", "size")
 
 
 def type_model_tokens(name_col: str = "name") -> F.Column:

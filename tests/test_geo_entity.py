@@ -164,3 +164,11 @@ def test_exact_median_matches_python(spark):
         if v is not None:
             expected.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in expected.items()}
+
+
+def test_components_of_a_long_chain(spark):
+    # Made up for the test: id i shares a key with id i + 1, a chain of 300 ids.
+    n = 300
+    edges = [(f"id{i:04d}", f"k{i:04d}") for i in range(n)] + [(f"id{i + 1:04d}", f"k{i:04d}") for i in range(n - 1)]
+    out = entity.connected_components(spark.createDataFrame(edges, "id string, key string")).collect()
+    assert {(r["component"], r["size"]) for r in out} == {("id0000", n)} and len(out) == n
