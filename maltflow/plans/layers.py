@@ -17,6 +17,7 @@ a new version, so readers see the old layer or the new one, never a mix.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from maltflow.operators.aggregate import group_count
 from maltflow.operators.clean import refine
-from maltflow.operators.pages import bad_pages, counted_attempts, explode_records, landing_status, parse_attempts
+from maltflow.operators.pages import counted_attempts, parse_attempts, record_fields
 from maltflow.operators.quality import null_counts, warn_null_counts
 from maltflow.plans.runlog import RunLog
 from maltflow.sources.snapshots import SnapshotTable
@@ -84,21 +85,36 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     written; the bad pages of each refused run are committed to the table
     ``rejected_pages(bronze)``.
     """
-    status = landing_status(pages).collect()
-    landed = sorted(r["run_id"] for r in status if r["lands"])
-    failed = {r["run_id"]: r["bad_pages"] for r in status if not r["lands"]}
+    staged_path = f"{bronze.path}/_staging/{uuid.uuid4().hex}"
+    judged = parse_attempts(counted_attempts(pages))
+    # One pass parses each counted page once: a row per counted page (record
+    # NULL for bad or empty pages) and a row per record, staged by run.
+    rows = judged.select(
+        "run_id", "page", "page_id", "http_status", "reason", "good",
+        F.posexplode_outer("records").alias("_pos", "_record"),
+    ).select(
+        "page_id", "http_status", "reason", "good", "_pos",
+        *[c for c in record_fields(F.col("_record"))], "run_id", "page",
+    )
+    rows.write.mode("errorifexists").partitionBy("run_id").parquet(staged_path)
+    staged = bronze.spark.read.schema(rows.schema).parquet(staged_path)
+    status = staged.groupBy("run_id").agg(
+        F.count_if(~F.col("good") & F.col("_pos").isNull()).alias("bad_pages")
+    ).collect()
+    landed = sorted(r["run_id"] for r in status if r["bad_pages"] == 0)
+    failed = {r["run_id"]: r["bad_pages"] for r in status if r["bad_pages"] > 0}
     rejected = rejected_pages(bronze)
     for run_id, n in sorted(failed.items()):
-        rejected.commit(bad_pages(pages.where(F.col("run_id") == F.lit(run_id))), version=run_id)
+        bad = staged.where((F.col("run_id") == F.lit(run_id)) & ~F.col("good"))
+        rejected.commit(bad.select("run_id", "page", "page_id", "http_status", "reason"), version=run_id)
         if log is not None:
             log.warning("BronzeLayer", f"run {run_id} not landed: {n} bad pages, listed in {rejected.path}")
     done = set(bronze.versions())
     for run_id in landed:
         if run_id in done:
             continue
-        # The run filter reaches the scan, so each write reads and parses only its run's pages.
-        run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-        records = explode_records(parse_attempts(counted_attempts(run_pages)))
+        # The run filter prunes the staged table to the run's folder.
+        records = staged.where((F.col("run_id") == F.lit(run_id)) & F.col("_pos").isNotNull())
         bronze.commit(records.select(*BRONZE_SCHEMA.fieldNames()), version=run_id)
     return {"landed": landed, "failed": failed}
 
