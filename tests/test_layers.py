@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from maltflow.operators.aggregate import group_count, pivot_matrix, row_totals, stacked_series
-from maltflow.operators.pages import bad_pages, counted_attempts, parse_attempts, run_status
+from maltflow.operators.pages import bad_pages, counted_attempts, landing_status, parse_attempts, run_status
 from maltflow.plans.layers import BRONZE_SCHEMA, PipelineSpec, medallion_pipeline, read_bronze, silver_schema
 from maltflow.session import fresh_folder
 from maltflow.sources.snapshots import SnapshotTable
@@ -77,6 +77,8 @@ def test_attempt_classification_and_run_status(spark):
     assert not status[3]["lands"]
     counted = counted_attempts(parse_attempts(pages_df(spark, rows))).where("run_id = 3").collect()
     assert [r["page_id"] for r in counted] == [10]
+    lands = {r["run_id"]: (r["lands"], r["bad_pages"]) for r in landing_status(pages_df(spark, rows)).collect()}
+    assert lands == {1: (True, 0), 2: (False, 2), 3: (False, 1)}
 
 
 def test_golden_payload_through_the_chain(spark):
