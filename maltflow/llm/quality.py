@@ -6,6 +6,7 @@ Everything here is built from SQL functions, so it runs inside the JVM.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,31 +31,52 @@ def repeated_lines(text: Column) -> Column:
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """An array with the body's value, for which the given value is computed only once."""
+    return F.transform(F.array(value), body)
+
+
+def repeated_words(split: Column) -> Column:
+    """How many words stand in 3-word windows that occur twice or more.
+
+    Windows are compared by hash.  Each hash gives up its highest bits for the
+    window's place, so that sorting the numbers brings equal windows together;
+    a text without repeats skips that."""
+    windows = F.transform(
+        F.slice(split, 1, F.greatest(F.size(split) - 2, F.lit(0))),
+        lambda word, i: F.xxhash64(word, F.get(split, i + 1), F.get(split, i + 2)))
+    bits = F.ceil(F.log2(F.size(split) + 1)).cast("int")
+
+    def count(placed: Column) -> Column:
+        def same(x: Column, y: Column) -> Column:
+            return F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
+
+        twice = F.filter(placed, lambda x, i: same(x, F.get(placed, i - 1)) | same(x, F.get(placed, i + 1)))
+        at = F.transform(twice, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(at, lambda i: F.array(i, i + 1, i + 2)))))
+
+    def sort(keys: Column) -> Column:
+        placed = F.sort_array(F.transform(keys, lambda key, i: F.call_function("shiftleft", key, bits).bitwiseOR(i.cast("long"))))
+        return F.when(F.size(keys) > F.size(F.array_distinct(keys)), _once(placed, count)[0]).otherwise(0)
+
+    return _once(windows, sort)[0].cast("long")
+
+
 def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
-    The last counts the words inside 3-word windows that occur twice or more.
-    Windows are compared by a 64-bit hash.  They are sorted with their places,
-    so that equal ones are neighbours; a text without repeats skips that.  A
-    NULL text counts as empty."""
+    A NULL text counts as empty.  The statistics come out of a generator, so
+    that later filters use them without computing them again."""
     body = F.coalesce(F.col(text), F.lit(""))
-    split = docs.withColumn("_words", words(body))
-    windows = F.transform(
-        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)))
-    hashed = split.withColumn("_windows", windows)
-    placed = F.array_sort(F.transform("_windows", lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
-    repeats = F.size("_windows") > F.size(F.array_distinct("_windows"))
-    ordered = hashed.withColumn("_sorted", F.when(repeats, placed))
-    twice = F.filter("_sorted", lambda x, i: (
-        (F.get("_sorted", i - 1)["key"] == x["key"]) | (F.get("_sorted", i + 1)["key"] == x["key"])))
-    covered = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))))
-    return ordered.select(
-        *docs.columns, F.size("_words").cast("long").alias("n_words"),
-        F.length(_without(body, BLANKS)).cast("long").alias("word_chars"),
-        (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long").alias("n_symbols"),
-        repeated_lines(body).alias("n_dup_lines"),
-        F.when(F.col("_sorted").isNull(), 0).otherwise(F.size(covered)).cast("long").alias("n_repeat_words"))
+
+    def measure(split: Column) -> Column:
+        return F.struct(
+            F.size(split).cast("long").alias("n_words"),
+            F.length(_without(body, BLANKS)).cast("long").alias("word_chars"),
+            (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long").alias("n_symbols"),
+            repeated_lines(body).alias("n_dup_lines"), repeated_words(split).alias("n_repeat_words"))
+
+    return docs.select("*", F.inline(_once(words(body), measure)))
 
 
 def base_failed() -> Column:

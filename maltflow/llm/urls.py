@@ -63,10 +63,11 @@ def mine_rules(labelled: DataFrame, url: str, blocked: str, support: float, conf
     """(rule_id, parts, first): token combinations whose pages are blocked with the given confidence.
 
     ``support`` is the least share of the labelled pages that have the
-    combination and are blocked.  ``first`` is the combination's rarest token."""
+    combination and are blocked; it stands for at least five pages.  ``first`` is the combination's rarest token."""
     baskets = labelled.select(F.concat(
         tokens(F.col(url)), F.when(F.col(blocked), F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>"))
     ).alias("items")).where(F.size("items") > 0)
+    support = min(1.0, max(support, 5 / max(baskets.count(), 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == _BLOCKED).select(
         F.array_sort("antecedent").alias("parts")).withColumn("rule_id", F.xxhash64("parts"))
