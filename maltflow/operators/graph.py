@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _attach(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Gives every (node, neighbour) row the least member of the node's neighbourhood,
-    itself included, and links neighbour and node to it; each link points to the smaller end."""
+def _to_least(edges: DataFrame, neighbours: DataFrame, with_node: bool) -> DataFrame:
+    """Links the neighbour in every (node, neighbour) row to the least of the node's
+    neighbourhood, the node included, and on request the node as well.  Links point to the smaller end."""
     least = neighbours.groupBy("node").agg(F.min("other").alias("_m")).select(
         F.col("node").alias("_n"), F.least("node", "_m").alias("_m"))
     moved = edges.join(least, F.col("node") == F.col("_n"))
-    return moved.select(F.explode(F.array(
-        F.struct(F.col("other").alias("node"), F.col("_m").alias("other")),
-        F.struct(F.col("node").alias("node"), F.col("_m").alias("other")),
-    )).alias("e")).select("e.*").where("node > other").distinct()
+    links = moved.select(F.col("other").alias("node"), F.col("_m").alias("other"))
+    if with_node:
+        links = links.unionByName(least.select(F.col("_n").alias("node"), F.col("_m").alias("other")))
+    return links.where("node > other").distinct()
 
 
 def star_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -32,8 +32,8 @@ def star_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        links = _attach(both.where("other > node"), both)
-        links = _attach(links, links).checkpoint()
+        links = _to_least(both.where("other > node"), both, with_node=False)
+        links = _to_least(links, links, with_node=True).checkpoint()
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select("node", F.col("other").alias("component")).unionByName(
