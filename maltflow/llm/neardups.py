@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltflow.llm import words
-from maltflow.llm.keys import rows_with_keys
+from maltflow.llm.keys import flag_keys, rows_with_keys
 from maltflow.operators.graph import star_components
 
 SHINGLE = 5
@@ -215,3 +215,13 @@ def near_duplicates(
     return signed.drop("tokens").join(classes, ["print_a", "print_b"], "left").select(
         F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without those that repeat a smaller one; rows without an id stay.
+
+    Only documents that may have to go are shuffled."""
+    gone = near_duplicates(docs, doc_id, text).where("not kept").select(F.col(doc_id).alias("_gone")).where("_gone is not null").checkpoint()
+    flagged = flag_keys(docs, doc_id, gone, "_flag")
+    checked = flagged.where("_flag").join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    return flagged.where("not _flag").unionByName(checked).select(*docs.columns)

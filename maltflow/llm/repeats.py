@@ -128,9 +128,9 @@ def remove_windows(
     its layout and loses each removed stretch from its first to its last word.
     Only texts that may have spans are shuffled."""
     docs = docs.drop("n_words", "n_removed")
-    lists = spans.groupBy("doc").agg(F.collect_list(F.struct("place", "n", "check")).alias("_spans"))
-    flagged = flag_keys(docs, doc_id, lists.select("doc"), "_flag")
-    hit = flagged.where("_flag").join(lists, F.col(doc_id) == F.col("doc"), "left").select(*docs.columns, "_spans")
+    lists = spans.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("place", "n", "check")).alias("_spans"))
+    flagged = flag_keys(docs, doc_id, lists.select("_doc"), "_flag")
+    hit = flagged.where("_flag").join(lists, F.col(doc_id) == F.col("_doc"), "left").select(*docs.columns, "_spans")
     kind = hit.schema["_spans"].dataType
     rest = flagged.where("not _flag").select(*docs.columns, F.lit(None).cast(kind).alias("_spans"))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
