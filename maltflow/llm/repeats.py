@@ -63,7 +63,7 @@ class Windows:
 
     schema = "bucket int, entries binary, known binary"
 
-    def __init__(self, buckets: int, lot: int = 4_000_000):
+    def __init__(self, buckets: int, lot: int = 1_500_000):
         self.buckets, self.lot = buckets, lot
         self.held: list[tuple[np.ndarray, ...]] = []
 
