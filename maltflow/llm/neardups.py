@@ -109,15 +109,19 @@ def _candidates(signed: DataFrame, trees: int, most: int) -> DataFrame:
     nodes, found = _roots(signed, trees), []
     for level in range(1, LEVELS + 1):
         sizes = nodes.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("pivot")).where("n > 1")
-        shared = nodes.join(sizes, ["tree", "node"]).checkpoint()
+        shared = nodes.join(sizes, ["tree", "node"]).checkpoint()  # rows alone in their node end here
         small, large = shared.where(F.col("n") <= most), shared.where(F.col("n") > most)
         other = small.select("tree", "node", F.col("id").alias("b"))
         found.append(small.join(other, ["tree", "node"]).where("id < b").select(F.col("id").alias("a"), "b"))
         found.append(large.where("pivot < id").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
         if level == LEVELS or large.isEmpty():
             break
-        token = F.substring(F.col("tokens"), F.col("tree") * 4 * LEVELS + 4 * level + 1, F.lit(4))
-        nodes = large.join(signed, "id").select("tree", F.xxhash64("node", token).alias("node"), "id")
+        if level == 1:
+            # Only documents in large nodes need the rest of their path through the tree.
+            path = F.substring(F.col("tokens"), F.col("tree") * 4 * LEVELS + 1, F.lit(4 * LEVELS)).alias("path")
+            large = large.join(rows_with_keys(signed, "id", large.select("id")), "id").select("tree", "node", "id", path)
+        token = F.substring("path", 4 * level + 1, 4)
+        nodes = large.select("tree", F.xxhash64("node", token).alias("node"), "id", "path")
     return reduce(DataFrame.unionByName, found).distinct()
 
 
@@ -141,6 +145,8 @@ def _similar_by_signature(pairs: DataFrame, signed: DataFrame, size: int, least:
                     [batch.column("a"), batch.column("b"), pa.array(close)], ["a", "b", "estimate"]).filter(keep)
 
     sketches = signed.select("id", "tokens").mapInArrow(shrink, "id long, sketch binary")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sketches = rows_with_keys(sketches, "id", ids)
     joined = pairs.join(sketches.withColumnsRenamed({"id": "a", "sketch": "sketch_a"}), "a").join(
         sketches.withColumnsRenamed({"id": "b", "sketch": "sketch_b"}), "b")
     return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long, estimate double")
@@ -190,11 +196,11 @@ def near_duplicates(
     size = trees * LEVELS
     signed = _signatures(docs, doc_id, text, size).checkpoint()
     equal = signed.where("n_shingles > 0 and id is not null").groupBy("print_a", "print_b").agg(F.min("id").alias("first"))
-    distinct = signed.join(equal.select(F.col("first").alias("id")), "id").select("id", "tokens")
+    distinct = signed.join(equal.select(F.col("first").alias("id")), "id").select("id", "tokens").checkpoint()
     # Four standard errors of the estimate below the threshold.
     share = num / den
     least = share - 4 * math.sqrt(share * (1 - share) / size)
-    pairs = _similar_by_signature(_candidates(distinct, trees, node_size), distinct, size, least).checkpoint()
+    pairs = _similar_by_signature(_candidates(distinct, trees, node_size).checkpoint(), distinct, size, least).checkpoint()
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
     links = _confirm(best, texts, num, den).checkpoint()
