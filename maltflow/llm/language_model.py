@@ -13,8 +13,11 @@ held by one task or the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,24 +57,44 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def _blocks(rows: DataFrame, most_bytes: int) -> DataFrame:
+    """The rows in compressed blocks of bounded text size, and apart from them those that teach the weights."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for begin, end in words.slices(batch.column("text"), most_bytes):
+                part = pa.Table.from_batches([batch.slice(begin, end - begin)])
+                packed = [_packed(part), _packed(part.filter(part.column("weighed")))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number], pa.int64()), *(pa.array([x], pa.binary()) for x in packed)], ["block", "docs", "weighed"])
+                number += 1
+
+    return rows.mapInArrow(run, "block long, docs binary, weighed binary")
+
+
+def _packed(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
 def _counts(blocks: DataFrame, buckets: int) -> DataFrame:
     """For each block and bucket the training counts of the block's distinct keys, in their order."""
-    def ask(group: pa.Table) -> pa.Table:
-        block, rows = group.column("block")[0].as_py(), []
-        # The documents that teach the weights ask once more on their own, without adding counts.
-        for part, chosen in enumerate((group, group.filter(group.column("weighed")))):
-            tokens = Tokens(chosen.column("text"))
-            train, weighed = (chosen.column(c).to_numpy()[tokens.row] & (part == 0) for c in ("train", "weighed"))
-            for kind in (0, 1):
-                keys, index = tokens.keys[kind], tokens.index[kind]
-                seen, apart = (np.bincount(index[x], minlength=len(keys)) for x in (train, weighed))
-                cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(cuts)):
-                    at = slice(cuts[b], cuts[b + 1])
-                    asked = repeats.pack(np.diff(keys[at].view(np.int64), prepend=0), seen[at], apart[at])
-                    rows.append((part, kind, int(b), block, asked))
-        kinds = *[pa.int32()] * 4, pa.binary()
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["part", "kind", "bucket", "block", "asked"])
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()
+        for batch in batches:
+            for block, *parts in zip(*(batch.column(c) for c in ("block", "docs", "weighed"))):
+                rows = []
+                # The documents that teach the weights ask once more on their own, without adding counts.
+                for part, data in enumerate(parts):
+                    rows += [(part, *row[:2], block.as_py(), row[2]) for row in _asked(_unpacked(data.as_buffer()), part == 0, buckets)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["part", "kind", "bucket", "block", "asked"])
 
     def answer(group: pa.Table) -> pa.Table:
         tables = [repeats.unpack(x, 3) for x in group.column("asked").to_pylist()]
@@ -90,9 +113,22 @@ def _counts(blocks: DataFrame, buckets: int) -> DataFrame:
             [*(group.column(c) for c in ("part", "kind", "bucket", "block")), pa.array(packed, pa.binary()), *first],
             ["part", "kind", "bucket", "block", "counts", "distinct", "distinct_kept", "tokens", "tokens_apart"])
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "part int, kind int, bucket int, block int, asked binary")
+    asked = blocks.mapInArrow(ask, "part int, kind int, bucket int, block long, asked binary")
     return asked.groupBy("kind", "bucket").applyInArrow(
-        answer, "part int, kind int, bucket int, block int, counts binary, distinct long, distinct_kept long, tokens long, tokens_apart long")
+        answer, "part int, kind int, bucket int, block long, counts binary, distinct long, distinct_kept long, tokens long, tokens_apart long")
+
+
+def _asked(docs: pa.Table, counted: bool, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """(kind, bucket, keys with their own counts) for the distinct words and pairs of a block."""
+    tokens = Tokens(docs.column("text"))
+    train, weighed = (docs.column(c).to_numpy()[tokens.row] & counted for c in ("train", "weighed"))
+    for kind in (0, 1):
+        keys, index = tokens.keys[kind], tokens.index[kind]
+        seen, apart = (np.bincount(index[x], minlength=len(keys)) for x in (train, weighed))
+        cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
+        for b in np.flatnonzero(np.diff(cuts)):
+            at = slice(cuts[b], cuts[b + 1])
+            yield kind, int(b), repeats.pack(np.diff(keys[at].view(np.int64), prepend=0), seen[at], apart[at])
 
 
 def _looked_up(tokens: Tokens, answers: pa.Table, apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,10 +177,10 @@ def score_texts(
     size = repeats.bucket_count(docs, text, block_bytes)
     rows = docs.select(
         F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.pmod(F.xxhash64(doc_id, F.octet_length(text)), F.lit(size)).cast("int").alias("block"),
     ).withColumn("train", ~F.col("held_out")).withColumn(
         "weighed", F.col("train") & (F.pmod(F.xxhash64(F.lit("weights"), "id"), F.lit(5)) == 0))
-    answers = _counts(rows, size).checkpoint()
+    blocks = _blocks(rows, block_bytes).checkpoint()
+    answers = _counts(blocks, size).checkpoint()
     totals = answers.where("kind = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
         "distinct", "distinct_kept", "tokens", "tokens_apart"))).first()
     distinct, distinct_kept, all_tokens, apart = totals
@@ -153,7 +189,7 @@ def score_texts(
         return answers.where(F.col("part") == part).select("kind", "bucket", "block", "counts").groupBy("block")
 
     def classes(group: pa.Table, answered: pa.Table) -> pa.Table:
-        word, pair, before = _looked_up(Tokens(group.column("text")), answered, apart=True)
+        word, pair, before = _looked_up(Tokens(_unpacked(group.column("weighed")[0].as_buffer()).column("text")), answered, apart=True)
         uniform = 1 / (distinct_kept + 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             pair, word = (np.maximum(np.round(STEP * np.log2(x)), -999) for x in (
@@ -168,7 +204,8 @@ def score_texts(
 
     # A bounded table: one row per class of context and estimates.
     seen = (
-        rows.where("weighed").groupBy("block").cogroup(counts(1))
+        blocks.select("block", "weighed").join(answers.where("part = 1").select("block").distinct(), "block")
+        .groupBy("block").cogroup(counts(1))
         .applyInArrow(classes, "context int, pair int, word int, n long")
         .groupBy("context", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
     )
@@ -176,6 +213,7 @@ def score_texts(
     weights = learn_weights(seen["n"].to_numpy(float), pair, word, seen["context"].to_numpy(int))
 
     def score(group: pa.Table, answered: pa.Table) -> pa.Table:
+        group = _unpacked(group.column("docs")[0].as_buffer())
         tokens = Tokens(group.column("text"))
         word, pair, before = _looked_up(tokens, answered, apart=False)
         weight = weights[_context(before)]
@@ -190,5 +228,5 @@ def score_texts(
         ], [doc_id, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return rows.groupBy("block").cogroup(counts(0)).applyInArrow(
+    return blocks.select("block", "docs").groupBy("block").cogroup(counts(0)).applyInArrow(
         score, f"`{doc_id}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
