@@ -163,7 +163,7 @@ def learn_weights(seen: np.ndarray, pair: np.ndarray, word: np.ndarray, context:
 
 
 def score_texts(
-    docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 16 << 20,
+    docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text", block_bytes: int = 6 << 20,
 ) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
