@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from maltflow.functions.columns import as_column
 
 # Accepted forms of the feed's updated_at text.
-UPDATED_AT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z?$"
-UPDATED_AT_SPACED = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+UPDATED_AT_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z?\z"
+UPDATED_AT_SPACED = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A run-log time: 'YYYY-MM-DD HH:MM:SS,mmm'.
 LOG_TIME = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}"

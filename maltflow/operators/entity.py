@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from maltflow.operators.graph import star_components
+
 
 def shared_key_groups(df: DataFrame, keys) -> DataFrame:
     """Rows whose key combination is shared with at least one other row, with the group size.
@@ -65,58 +67,17 @@ def similar_pairs(records: DataFrame, block: str, tokens: str, num: int = 4, den
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are re-attached to the node's smallest
-    neighbourhood member (itself included)."""
-    least = edges.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        F.col("src").alias("_u"), F.least("src", "_m").alias("_m"))
-    moved = edges.where(F.col("dst") > F.col("src")).join(least, F.col("src") == F.col("_u")).select(
-        F.col("dst").alias("a"), F.col("_m").alias("b"))
-    return _both_ways(moved)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are attached to the smallest of them."""
-    smaller = edges.where(F.col("dst") <= F.col("src"))
-    least = smaller.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        F.col("src").alias("_u"), F.least("src", "_m").alias("_m"))
-    attached = smaller.join(least, F.col("src") == F.col("_u")).select(F.col("dst").alias("a"), F.col("_m").alias("b"))
-    roots = least.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
-    return _both_ways(attached.unionByName(roots))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph linking ids through shared keys.
 
-    ``edges`` has (id, key).  Ids and keys are nodes of one graph; alternating
-    large-star and small-star steps (aggregates and joins, never a gathered
-    neighbour list) turn every component into a star around its smallest node
-    in a number of rounds that grows with log(n), not with the diameter.  Each
-    id then gets the smallest id of its component.  The edge list is
-    checkpointed each round to keep plans short."""
+    ``edges`` has (id, key).  Ids and keys are nodes of one graph, whose
+    components come from star contraction.  Each id then gets the smallest id
+    of its component and the number of ids in it."""
     links = edges.select(F.col("id").cast("string").alias("_id"), F.concat(F.lit("\u0000key:"), "key").alias("_key"))
-    ids = links.select(F.col("_id").alias("node")).distinct()
-    current = _both_ways(links.select(F.col("_id").alias("a"), F.col("_key").alias("b"))).checkpoint()
-    for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current)).checkpoint()
-        changed = stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count()
-        current = stepped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not settle")
-    # Every node now hangs off its component's smallest node.
-    root = current.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        F.col("src").alias("node"), F.least("src", "_m").alias("root"))
-    labelled = ids.join(root, "node")
-    first = labelled.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    return labelled.join(first, "root").select(F.col("node").alias("id"), "component", "size")
+    root = star_components(links, "_id", "_key")
+    labelled = links.select(F.col("_id").alias("node")).distinct().join(root, "node").checkpoint()
+    first = labelled.groupBy("component").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size"))
+    return labelled.join(first, "component").select(F.col("node").alias("id"), F.col("least").alias("component"), "size")
 
 
 def type_model_tokens(name_col: str = "name") -> F.Column:
@@ -129,14 +90,16 @@ def type_model_tokens(name_col: str = "name") -> F.Column:
 
 
 def fit_type_model(labelled: DataFrame, label: str = "normal_type"):
-    """A multinomial naive Bayes model from name words to the normal type."""
+    """A multinomial naive Bayes model from hashed name words to the normal type.
+
+    Hashing needs no word list, so every word counts, however rare."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, StringIndexer
+    from pyspark.ml.feature import HashingTF, StringIndexer
 
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep"),
-        CountVectorizer(inputCol="_tokens", outputCol="_features", minDF=2.0),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
         NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=1.0, modelType="multinomial"),
     ])
     return pipeline.fit(labelled.withColumn("_tokens", type_model_tokens()))

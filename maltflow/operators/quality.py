@@ -114,7 +114,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 RECORD_RULES = ["bad_id", "no_state", "no_name", "bad_coordinates", "bad_postal_code"]
 
 # A brewery id: lower-case hexadecimal in groups 8-4-4-4-12.
-ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # A postal code: five digits, optionally '-' and four more.
 POSTAL_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
 

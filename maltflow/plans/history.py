@@ -87,7 +87,7 @@ def openings_closures_by_run(spark: SparkSession, root: str) -> DataFrame:
     feed = brewery_feed(spark, root)
     # One row per feed run: the number of runs does not grow with the data.
     seq = run_sequence(feed)
-    present = feed.select("id", "run_id").distinct().join(F.broadcast(seq), "run_id")
+    present = feed.select("id", "run_id").distinct().join(seq, "run_id")
     w = Window.partitionBy("id").orderBy("run_id")
     marked = present.select(
         "run_id", "next_run_id",

@@ -3,7 +3,7 @@
 * Bronze lands every record of the counted feed pages of runs whose pages are
   all good, as JSON Lines with NULL fields written out, one committed version
   per run (numbered by the run id).  Every page of a run is validated before
-  anything is written, so a failed run adds nothing and leaves Bronze intact,
+  the run is committed, so a failed run adds nothing and leaves Bronze intact,
   and landing a run again is a no-op.
 
 Each layer is a ``SnapshotTable``: Silver and Gold are replaced by committing
@@ -138,8 +138,9 @@ def write_silver(bronze: DataFrame, silver: SnapshotTable, at=None, critical=CRI
     critical = list(critical)
     obs = Observation("critical_nulls")
     observed = bronze.observe(obs, F.count(F.lit(1)).alias("_rows"), *null_counts(critical))
-    silver.commit(refine(observed, at=at, critical=critical, partition_by=partition_by), [partition_by])
-    counts = dict(obs.get)
+    version = silver.commit(refine(observed, at=at, critical=critical, partition_by=partition_by), [partition_by])
+    # A plan that turns out empty drops the observation, so nothing would ever be observed.
+    counts = dict(obs.get) if silver.data_files(version) else bronze.agg(*null_counts(critical)).first().asDict()
     counts.pop("_rows", None)
     messages = warn_null_counts(counts)
     if log is not None:

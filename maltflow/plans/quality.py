@@ -44,9 +44,10 @@ def quarantine_records(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     tables as read back."""
     tagged = feed.withColumn("reasons", broken_rules()).withColumn("quarantined", F.size("reasons") > 0)
     tagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
-    bad = parquet_scan(spark_of(feed), f"{path}/quarantined=true", tagged.drop("quarantined").schema)
-    good = parquet_scan(spark_of(feed), f"{path}/quarantined=false", tagged.drop("quarantined").schema)
-    return bad, good.drop("reasons")
+    # One table with a partition filter: either folder may be absent.
+    stored = parquet_scan(spark_of(feed), path, tagged.schema)
+    bad, good = stored.where("quarantined"), stored.where("not quarantined")
+    return bad.drop("quarantined"), good.drop("quarantined", "reasons")
 
 
 def spark_of(df: DataFrame) -> SparkSession:

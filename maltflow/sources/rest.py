@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.error
 import urllib.request
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -54,7 +55,7 @@ class FeedPagesReader(DataSourceReader):
             body = e.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, OSError) as e:
             status, content_type, body = 0, None, str(e)
-        yield (self.run_id * 1_000_000 + page, self.run_id, page, url, requested_at, status, content_type, body)
+        yield (uuid.uuid4().int >> 65, self.run_id, page, url, requested_at, status, content_type, body)
 
 
 class FeedPagesSource(DataSource):

@@ -71,12 +71,11 @@ def state_type_counts(stream: DataFrame, work: str, state_partitions: int | None
     return SnapshotTable(_spark(stream), sink).read(counts.schema)
 
 
-def dedup_landings(stream: DataFrame, work: str, delay: str = "7 days", state_partitions: int | None = None) -> DataFrame:
-    """Passes each landed record on once per (id, run_id, page).
+def dedup_landings(stream: DataFrame, work: str, state_partitions: int | None = None) -> DataFrame:
+    """Passes each landed record on once per (id, run_id, page), in whatever order records arrive.
 
-    Copies of a record carry the same fetched_at, so keys are remembered until
-    the watermark passes their fetch time; the seen keys live in the checkpoint."""
-    deduped = stream.withWatermark("fetched_at", delay).dropDuplicates(["id", "run_id", "page", "fetched_at"])
+    Seen keys stay in the checkpoint without expiry, so a late record is never lost."""
+    deduped = stream.dropDuplicates(["id", "run_id", "page"])
     sink = f"{work}/records"
     run_available(deduped.writeStream.format("parquet").option("path", sink), f"{work}/checkpoint",
                   _spark(stream), state_partitions)

@@ -169,3 +169,44 @@ def test_landing_and_upsert_streams_resume_after_a_stop(spark, odd_dir):
     )
     assert rows_of(current) == rows_of(expected.select(*current.columns))
     assert silver.count() == feed.where(F.col("state").isNotNull()).count()
+
+
+def test_dedup_keeps_records_that_arrive_newest_first(spark, tmp_path):
+    """Made-up landings: the oldest record arrives last and must not be lost."""
+    import datetime as dt
+
+    from maltflow.sources.tables import BREWERY_FEED_SCHEMA
+    from maltflow.streaming import jobs
+
+    rows = [(f"b{i}", i, 1, dt.datetime(2025, 12, 1) - dt.timedelta(days=30 * i)) for i in range(4)]
+    feed = spark.createDataFrame(rows, "id string, run_id long, page int, fetched_at timestamp")
+    full = feed.select(*[
+        (feed[f.name] if f.name in feed.columns else jobs.F.lit(None).cast(f.dataType)).alias(f.name) for f in BREWERY_FEED_SCHEMA])
+    for run in range(4):
+        full.where(jobs.F.col("run_id") == run).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(BREWERY_FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    assert jobs.dedup_landings(stream, str(tmp_path / "work")).count() == 4
+
+
+def test_silver_of_an_empty_feed(spark, tmp_path):
+    """Nothing survives when no record has a state; the profile still counts its NULLs."""
+    from maltflow.plans import layers
+    from maltflow.sources.snapshots import SnapshotTable
+
+    bronze = spark.createDataFrame([tuple([None] * len(layers.BRONZE_SCHEMA))] * 3, layers.BRONZE_SCHEMA)
+    counts = layers.write_silver(bronze, SnapshotTable(spark, str(tmp_path / "silver")))
+    assert set(counts.values()) == {3}
+    counts = layers.write_silver(bronze.limit(0), SnapshotTable(spark, str(tmp_path / "empty")))
+    assert set(counts.values()) == {0}
+
+
+def test_quarantine_without_broken_records(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from maltflow.operators.quality import broken_rules
+    from maltflow.plans.quality import quarantine_records
+    from maltflow.sources.tables import brewery_feed
+
+    good = brewery_feed(spark, odd_dir).where("run_id = 202501").where(F.size(broken_rules()) == 0)
+    bad, kept = quarantine_records(good, str(tmp_path / "q"))
+    assert bad.count() == 0 and kept.count() == good.count() > 0
