@@ -13,7 +13,7 @@ from maltflow.functions.text import city_key, normal_type, state_key
 from maltflow.operators.aggregate import (
     group_count, order_by_total, pivot_matrix, ranked, row_totals, stacked_series, top_per_group,
 )
-from maltflow.operators.snapshot import active_breweries
+from maltflow.operators.snapshot import active_breweries, latest_run_id
 from maltflow.sources.tables import brewery_feed, silver_breweries
 
 
@@ -243,3 +243,39 @@ SELECT state, CAST(count(DISTINCT city) AS BIGINT) AS cities,
          AS city_keys
 FROM silver_breweries GROUP BY state
 """
+
+
+def gold_distribution_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of the newest stored state by type matrix, largest state first.
+
+    Reads stored Gold only: counts of several writers add up, absent cells are
+    NULL.  The driver sees one row per distinct type."""
+    gold = spark.read.parquet(f"{root}/gold_runs.parquet")
+    newest = gold.where((F.col("run_id") == F.lit(latest_run_id(gold))) & F.col("state").isNotNull())
+    cells = newest.groupBy("state", "brewery_type").agg(F.sum("brewery_count").alias("brewery_count"))
+    types = [F.lit(r[0]) for r in cells.select("brewery_type").distinct().collect()]
+    states = cells.groupBy("state").agg(
+        F.sum("brewery_count").alias("state_total"),
+        F.map_from_entries(F.collect_list(F.struct("brewery_type", "brewery_count"))).alias("_counts"))
+    return (
+        ranked(states, "state_total", "state", "state_position")
+        .withColumn("brewery_type", F.explode(F.array(*types).cast("array<string>")))
+        .select("state_position", "state", "brewery_type",
+                F.try_element_at("_counts", "brewery_type").alias("brewery_count"), "state_total")
+    )
+
+
+GOLD_DISTRIBUTION_REPORT_SQL = """
+WITH newest AS (
+  SELECT * FROM gold_runs WHERE run_id = (SELECT max(run_id) FROM gold_runs) AND state IS NOT NULL
+), totals AS (
+  SELECT state, CAST(sum(brewery_count) AS BIGINT) AS state_total FROM newest GROUP BY state
+), placed AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY state_total DESC, state) AS INTEGER) AS state_position FROM totals
+), cells AS (
+  SELECT state, brewery_type, CAST(sum(brewery_count) AS BIGINT) AS brewery_count FROM newest GROUP BY state, brewery_type
+)
+SELECT state_position, placed.state, types.brewery_type, brewery_count, state_total
+FROM placed CROSS JOIN (SELECT DISTINCT brewery_type FROM newest) types
+LEFT JOIN cells ON cells.state = placed.state AND cells.brewery_type = types.brewery_type
+"""
