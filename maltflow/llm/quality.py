@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
+SAMPLE_ROWS = 500  # enough to order a few rules
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -107,7 +108,7 @@ def default_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def cheapest_first(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
+def cheapest_first(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by falling rejections per second, measured on at most ``sample_rows`` rows.
 
     The order changes only how soon a document is settled, never the verdict."""
@@ -139,8 +140,11 @@ def judge(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None)
     one, and the first that rejects a document ends its checks.  Columns of the
     added names are replaced.  NULL and empty texts fail the base."""
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "failed_rule", "kept"]
-    measured = base_statistics(docs.drop(*added), text).withColumn("base_failed", base_failed())
+    docs = docs.drop(*added)
+    measured = base_statistics(docs, text).withColumn("base_failed", base_failed())
+    # Limited before it is measured, so that no other rows are.
+    sample = base_statistics(docs.limit(SAMPLE_ROWS), text)
     cascade = F.when(F.col("base_failed"), "base")
-    for rule in cheapest_first(measured, default_rules(text) if rules is None else rules):
+    for rule in cheapest_first(sample, default_rules(text) if rules is None else rules):
         cascade = cascade.when(rule.rejects, rule.name)
     return measured.withColumn("failed_rule", cascade).withColumn("kept", F.col("failed_rule").isNull())
