@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\u000b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%&|<>"  # as a class of a regular expression
 SAMPLE_ROWS = 500  # enough to order a few rules
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _count(text: Column, characters: str) -> Column:
+    """How many characters of a regular expression's class the text has."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def words(text: Column) -> Column:
@@ -28,7 +29,7 @@ def words(text: Column) -> Column:
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(_without(line, BLANKS)) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
@@ -73,8 +74,8 @@ def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     def measure(split: Column) -> Column:
         return F.struct(
             F.size(split).cast("long").alias("n_words"),
-            F.length(_without(body, BLANKS)).cast("long").alias("word_chars"),
-            (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long").alias("n_symbols"),
+            F.length(F.array_join(split, "")).cast("long").alias("word_chars"),
+            _count(body, SYMBOLS).cast("long").alias("n_symbols"),
             repeated_lines(body).alias("n_dup_lines"), repeated_words(split).alias("n_repeat_words"))
 
     return docs.select("*", F.inline(_once(words(body), measure)))
@@ -96,14 +97,14 @@ class Rule:
 def default_rules(text: str = "text") -> list[Rule]:
     """Signs of markup, tables, shouting, boilerplate and broken words, for texts with base statistics."""
     body, n = F.coalesce(F.col(text), F.lit("")), F.col("n_words")
-    capitals = F.length(body) - F.length(F.regexp_replace(body, r"\p{Lu}", ""))
-    letters = F.length(F.regexp_replace(body, r"\P{L}", ""))
+    capitals = _count(body, r"\p{Lu}")
+    letters = F.length(F.regexp_replace(body, r"\P{L}+", ""))
     return [
         Rule("symbols", F.col("n_symbols") * 5 > n),
         Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.size(F.split(body, "\n"))),
         Rule("word_length", (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 15 * n)),
         Rule("capitals", capitals * 2 > letters),
-        Rule("exclamations", (F.length(body) - F.length(_without(body, "!"))) * 5 > n),
+        Rule("exclamations", _count(body, "!") * 5 > n),
         Rule("few_letters", letters * 2 < F.col("word_chars")),
     ]
 
