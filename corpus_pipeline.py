@@ -45,8 +45,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the ids of their text, and the text that the ids decode to."""
-    model = piece_model_file()
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode_and_decode(docs, piece_model_file())
 
 
 STAGES = [

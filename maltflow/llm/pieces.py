@@ -237,3 +237,24 @@ def decode(df: DataFrame, model_file: str, ids: str = "ids", text: str = "decode
                 yield pa.RecordBatch.from_arrays([*part.columns, model.decode(part.column(ids))], names)
 
     return df.mapInArrow(run, T.StructType([*df.schema, T.StructField(text, T.StringType())]))
+
+
+def encode_and_decode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Adds the ids of each text and the text they stand for, as ``encode`` and ``decode`` do.
+
+    Both happen in one pass, so that a task needs one Python process and the texts go there once."""
+    name = _ship(df, model_file)
+    df = df.drop(ids, decoded)
+    names = [*df.columns, ids, decoded]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _local(name)
+        for batch in batches:
+            for begin, end in words.slices(batch.column(text), 1 << 20):
+                part = batch.slice(begin, end - begin)
+                found = model.encode(part.column(text))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, found.cast(pa.list_(pa.int32())), model.decode(found)], names)
+
+    return df.mapInArrow(run, T.StructType([
+        *df.schema, T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())]))

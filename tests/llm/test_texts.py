@@ -101,6 +101,7 @@ def test_encoding_equals_the_library(documents, corpus):
     odd += [(2000 + n, " " * n + "-" * n) for n in range(40)]
     docs = documents.unionByName(documents.sparkSession.createDataFrame(odd, "doc_id long, text string"))
     found = {r.doc_id: r for r in pieces.decode(pieces.encode(docs, model), model).collect()}
+    assert found == {r.doc_id: r for r in pieces.encode_and_decode(docs, model).collect()}
     for doc, text in corpus + odd:
         ids = library.encode(text or "")
         assert found[doc].ids == ids
