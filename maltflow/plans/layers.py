@@ -3,8 +3,9 @@
 * Bronze lands every record of the counted feed pages of runs whose pages are
   all good, as JSON Lines with NULL fields written out, one committed version
   per run (numbered by the run id).  Every page of a run is validated before
-  the run is committed, so a failed run adds nothing and leaves Bronze intact,
-  and landing a run again is a no-op.
+  the run is committed, so a failed run adds nothing and leaves Bronze intact.
+  A run whose attempts have changed since it was judged is judged again and
+  replaces its earlier records; one without changes is not parsed again.
 
 Each layer is a ``SnapshotTable``: Silver and Gold are replaced by committing
 a new version, so readers see the old layer or the new one, never a mix.
@@ -76,15 +77,35 @@ def silver_schema(bronze_schema: T.StructType, partition_by: str = "state") -> T
     )
 
 
-def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None = None) -> dict:
+def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None = None, withdraw: bool = False) -> dict:
     """Lands the records of every run whose counted pages are all good, each
-    run committed to Bronze as its own version; runs already landed are skipped.
+    run committed to Bronze as its own version.
 
     Returns {"landed": [run ids], "failed": {run id: number of bad pages}}.
-    The run statuses (one small row per run) are computed before anything is
-    written; the bad pages of each refused run are committed to the table
-    ``rejected_pages(bronze)``.
+    The bad pages of each refused run are committed to the table
+    ``rejected_pages(bronze)`` until the run lands.  A run that landed before
+    and is refused now keeps its earlier records, or with ``withdraw`` loses
+    them.  Runs judged before on the same attempts are not judged again.
     """
+    rejected = rejected_pages(bronze)
+    attempt = F.xxhash64("page", "page_id", "requested_at", "http_status", "body").cast("decimal(38,0)")
+    content = {
+        r["run_id"]: f"{int(r['attempts']) % (1 << 64):016x}"
+        for r in pages.where("run_id is not null").groupBy("run_id").agg(F.sum(attempt).alias("attempts")).collect()
+    }
+    in_bronze, in_rejected = bronze.contents(), rejected.contents()
+    landed = [r for r, c in content.items() if in_bronze.get(r) == c and in_rejected.get(r) != c]
+    failed = {r: rejected.read(version=r).count() for r, c in content.items() if in_rejected.get(r) == c}
+    pending = [r for r in content if r not in failed and r not in landed]
+    if pending:
+        new_landed, new_failed = _land_runs(pages.where(F.col("run_id").isin(pending)), content, bronze, log, withdraw)
+        landed += new_landed
+        failed |= new_failed
+    return {"landed": sorted(landed), "failed": failed}
+
+
+def _land_runs(pages: DataFrame, content: dict, bronze: SnapshotTable, log: RunLog | None, withdraw: bool) -> tuple[list, dict]:
+    """Judges the runs of the given pages and commits each as landed or refused."""
     staged_path = f"{bronze.path}/_staging/{uuid.uuid4().hex}"
     judged = parse_attempts(counted_attempts(pages))
     # One pass parses each counted page once: a row per counted page (record
@@ -106,17 +127,18 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     rejected = rejected_pages(bronze)
     for run_id, n in sorted(failed.items()):
         bad = staged.where((F.col("run_id") == F.lit(run_id)) & ~F.col("good"))
-        rejected.commit(bad.select("run_id", "page", "page_id", "http_status", "reason"), version=run_id)
+        if withdraw:
+            bronze.withdraw(run_id)
+        rejected.commit(
+            bad.select("run_id", "page", "page_id", "http_status", "reason"), version=run_id, content=content[run_id])
         if log is not None:
             log.warning("BronzeLayer", f"run {run_id} not landed: {n} bad pages, listed in {rejected.path}")
-    done = set(bronze.versions())
     for run_id in landed:
-        if run_id in done:
-            continue
         # The run filter prunes the staged table to the run's folder.
         records = staged.where((F.col("run_id") == F.lit(run_id)) & F.col("_pos").isNotNull())
-        bronze.commit(records.select(*BRONZE_SCHEMA.fieldNames()), version=run_id)
-    return {"landed": landed, "failed": failed}
+        rejected.withdraw(run_id)
+        bronze.commit(records.select(*BRONZE_SCHEMA.fieldNames()), version=run_id, content=content[run_id])
+    return landed, failed
 
 
 def rejected_pages(bronze: SnapshotTable) -> SnapshotTable:

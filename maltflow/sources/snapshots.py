@@ -8,7 +8,9 @@ versions (``read_all``, for tables that grow by one version per run or per
 batch).  A write that fails leaves an uncommitted folder that
 no reader ever sees, and a retry writes a new folder, so a job never has to
 remove or overwrite files it did not create itself.  Committing a version
-number that is already committed is a no-op, which makes replays safe.
+number that is already committed is a no-op, which makes replays safe, unless
+the commit names other ``content``: then it replaces the version for readers.
+Tags are ``<revision>-<content>-<random>``, and the highest revision counts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import types as T
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+WITHDRAWN = "withdrawn"
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, format: str = "parquet"):
         self.spark = spark
@@ -37,22 +42,41 @@ class SnapshotTable:
     def _fs(self):
         return self._p("_commits").getFileSystem(self._conf)
 
-    def _markers(self) -> dict[int, str]:
-        """Committed versions and their folder tags (the smallest tag if two
-        writers committed the same version)."""
+    def _tags(self) -> dict[int, str]:
+        """The tag that counts for each version: of the highest revision, and the
+        smallest if two writers committed the same one."""
         fs = self._fs()
         commits = self._p("_commits")
         if not fs.exists(commits):
             return {}
         found: dict[int, str] = {}
         for status in fs.listStatus(commits):
-            name = status.getPath().getName()
-            number, _, tag = name.partition(".")
-            if number.isdigit() and tag and not name.startswith("."):
+            number, _, tag = status.getPath().getName().partition(".")
+            if number.isdigit() and tag:
                 v = int(number)
-                found[v] = min(found.get(v, tag), tag)
+                found[v] = min(found.get(v, tag), tag, key=lambda t: (-int(t.split("-")[0]), t))
         return found
 
+    def _markers(self) -> dict[int, str]:
+        """Committed versions that are not withdrawn, and their folder tags."""
+        return {v: tag for v, tag in self._tags().items() if tag.split("-")[1] != WITHDRAWN}
+
+    def contents(self) -> dict[int, str]:
+        """The content named by the commit of each version."""
+        return {v: tag.split("-")[1] for v, tag in self._markers().items()}
+
+    def _mark(self, version: int, tag: str) -> None:
+        self._fs().create(self._p(f"_commits/{version}.{tag}"), False).close()
+
+    def _next_tag(self, version: int, content: str) -> str:
+        revision = int(self._tags().get(version, "0").split("-")[0]) + 1
+        return f"{revision:08d}-{content}-{uuid.uuid4().hex}"
+
+    def withdraw(self, version: int) -> None:
+        """Hides a version from readers; its files stay."""
+        if version in self._markers():
+            self._mark(version, self._next_tag(version, WITHDRAWN))
+
     def versions(self) -> list[int]:
         return sorted(self._markers())
 
@@ -93,16 +117,16 @@ class SnapshotTable:
             return self.spark.createDataFrame([], schema)
         return self._load(folders, schema)
 
-    def commit(self, df: DataFrame, partition_by=(), version: int | None = None) -> int:
+    def commit(self, df: DataFrame, partition_by=(), version: int | None = None, content: str = "") -> int:
         """Writes ``df`` as a new version and commits it; returns the version.
 
-        With an explicit version that is already committed, nothing is written."""
-        committed = self.versions()
+        With an explicit version that is already committed with the same
+        content (a short word of letters and digits), nothing is written."""
         if version is None:
-            version = (committed[-1] if committed else 0) + 1
-        elif version in committed:
+            version = max(self._tags(), default=0) + 1
+        elif self.contents().get(version) == content:
             return version
-        tag = uuid.uuid4().hex
+        tag = self._next_tag(version, content)
         data = df.hint("rebalance", *partition_by) if partition_by else df
         writer = data.write.mode("errorifexists").format(self.format)
         if self.format == "json":
@@ -110,7 +134,7 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{self.path}/v={version}_{tag}")
-        self._fs().create(self._p(f"_commits/{version}.{tag}"), False).close()
+        self._mark(version, tag)
         return version
 
     def data_files(self, version: int | None = None) -> list[str]:

@@ -4,13 +4,12 @@ Each micro-batch appends its page attempts to a staging table (one committed
 version per batch, partitioned by run, so a replayed batch adds nothing and a
 run's attempts are read by partition pruning), and folds its latest request
 time per run into a small run summary (one row per run).  A run is *closed* once the stream
-has seen a request at least ``close_after`` later than the run's last attempt;
-feed runs are days apart and retries minutes apart, so no attempt of a closed
-run is still to come.  A closed run is then judged from its staged attempts:
-the counted attempt of every page must be good, or the run is refused.  The
-records of an accepted run are committed to Bronze as the version numbered by
-the run, and a refused run is recorded by a marker file, so a restart neither
-repeats nor loses a run.  ``flush`` closes the runs still open when the input ends.
+has seen a request at least ``close_after`` later than the run's last attempt.
+A closed run is then judged from its staged attempts, as the batch landing
+does: the counted attempt of every page must be good, or the run is refused.
+An attempt that arrives later still, however late, has its run judged again at
+once, which replaces or withdraws its records.  ``flush`` closes the runs still
+open when the input ends, and a restart may add to them.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maltflow.operators.pages import counted_attempts, explode_records, parse_attempts
-from maltflow.plans.layers import BRONZE_SCHEMA
+from maltflow.plans.layers import BRONZE_SCHEMA, land_feed_pages, rejected_pages
 from maltflow.sources.snapshots import SnapshotTable
 from maltflow.streaming.jobs import run_available
 
@@ -50,18 +48,10 @@ class RunLanding:
         self.staging = SnapshotTable(spark, f"{self.work}/staging")
         self.summary = SnapshotTable(spark, f"{self.work}/runs")
         self.bronze = SnapshotTable(spark, f"{self.work}/bronze", "json")
-        sc = spark.sparkContext
-        self._jvm = sc._jvm
-        self._fs = self._jvm.org.apache.hadoop.fs.Path(self.work).getFileSystem(sc._jsc.hadoopConfiguration())
-
-    def _refused_dir(self):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_refused")
 
     def refused(self) -> set[int]:
-        d = self._refused_dir()
-        if not self._fs.exists(d):
-            return set()
-        return {int(s.getPath().getName()) for s in self._fs.listStatus(d) if s.getPath().getName().isdigit()}
+        """Runs with a bad page, listed in the rejected pages beside Bronze."""
+        return set(rejected_pages(self.bronze).versions())
 
     def released(self) -> list[int]:
         """Runs whose records are in Bronze (one committed version per run)."""
@@ -70,31 +60,20 @@ class RunLanding:
     def decided(self) -> set[int]:
         return set(self.released()) | self.refused()
 
-    def _decide(self, run_ids: list[int]) -> None:
-        staged = self.staging.read_all(ATTEMPT_SCHEMA)
-        for run_id in run_ids:
-            counted = parse_attempts(counted_attempts(staged.where(F.col("run_id") == F.lit(run_id)))).checkpoint()
-            if counted.where(~F.col("good")).isEmpty():
-                records = explode_records(counted).select(*BRONZE_SCHEMA.fieldNames())
-                self.bronze.commit(records, version=run_id)
-            else:
-                marker = self._jvm.org.apache.hadoop.fs.Path(f"{self.work}/_refused/{run_id}")
-                if not self._fs.exists(marker):
-                    self._fs.create(marker, False).close()
-
-    def _close_ready(self, final: bool) -> None:
+    def _close_ready(self, final: bool, arrived: set[int] = frozenset()) -> None:
+        """Judges the runs that are closed now, and those judged before that got new attempts."""
         if not self.summary.versions():
             return
         per_run = self.summary.read(SUMMARY_SCHEMA).collect()
-        if not per_run:
-            return
-        latest = max(r["last_at"] for r in per_run)
+        latest = max((r["last_at"] for r in per_run), default=None)
         done = self.decided()
-        ready = sorted(
+        ready = [
             r["run_id"] for r in per_run
-            if r["run_id"] not in done and (final or r["last_at"] + self.close_after <= latest)
-        )
-        self._decide(ready)
+            if (r["run_id"] in arrived if r["run_id"] in done else final or r["last_at"] + self.close_after <= latest)
+        ]
+        if ready:
+            staged = self.staging.read_all(ATTEMPT_SCHEMA).where(F.col("run_id").isin(ready))
+            land_feed_pages(staged, self.bronze, withdraw=True)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -106,7 +85,7 @@ class RunLanding:
                 latest = latest.unionByName(self.summary.read(SUMMARY_SCHEMA))
             folded = latest.groupBy("run_id").agg(F.max("last_at").alias("last_at"))
             self.summary.commit(folded, version=version)
-        self._close_ready(final=False)
+        self._close_ready(final=False, arrived={r[0] for r in attempts.select("run_id").distinct().collect()})
 
     def flush(self) -> None:
         """Closes every run still open (the input has ended)."""
