@@ -3,8 +3,11 @@
 Documents descend random trees: at each level a node splits by one minwise
 token of its documents, so similar documents tend to stay together.  Small
 nodes are compared exhaustively, large ones split further, and independent
-trees are repeated until a pair at the threshold is found with the wanted
-recall.  Every link is confirmed on the full shingle sets.
+trees are repeated until a pair at the threshold shares a node of the second
+level with the wanted recall.  Where such a node is large, its documents may
+part before they are compared; they are also joined on their rarest shingles,
+which no pair at the threshold escapes.  Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from maltflow.operators.graph import star_components
 
 SHINGLE = 5
 LEVELS = 7
+SLOTS = 1 << 22
 
 
 def shingle_sets(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +108,10 @@ def _roots(signed: DataFrame, trees: int) -> DataFrame:
     return signed.select("id", "tokens").mapInArrow(run, "tree int, node long, id long")
 
 
-def _candidates(signed: DataFrame, trees: int, most: int) -> DataFrame:
-    """Pairs (a, b), a < b, that meet in a small node, or as a large node's first document and another."""
-    nodes, found = _roots(signed, trees), []
+def _candidates(signed: DataFrame, trees: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs (a, b), a < b, that meet in a small node, or as a large node's first document and another;
+    and the ids of the documents in large nodes of the second level, if there are any."""
+    nodes, found, crowded = _roots(signed, trees), [], None
     for level in range(1, LEVELS + 1):
         sizes = nodes.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("pivot")).where("n > 1")
         shared = nodes.join(sizes, ["tree", "node"]).checkpoint()  # rows alone in their node end here
@@ -114,7 +119,11 @@ def _candidates(signed: DataFrame, trees: int, most: int) -> DataFrame:
         other = small.select("tree", "node", F.col("id").alias("b"))
         found.append(small.join(other, ["tree", "node"]).where("id < b").select(F.col("id").alias("a"), "b"))
         found.append(large.where("pivot < id").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-        if level == LEVELS or large.isEmpty():
+        if large.isEmpty():
+            break
+        if level == 2:
+            crowded = large.select("id").distinct()
+        if level == LEVELS:
             break
         if level == 1:
             # Only documents in large nodes need the rest of their path through the tree.
@@ -122,7 +131,87 @@ def _candidates(signed: DataFrame, trees: int, most: int) -> DataFrame:
             large = large.join(rows_with_keys(signed, "id", large.select("id")), "id").select("tree", "node", "id", path)
         token = F.substring("path", 4 * level + 1, 4)
         nodes = large.select("tree", F.xxhash64("node", token).alias("node"), "id", "path")
-    return reduce(DataFrame.unionByName, found).distinct()
+    return reduce(DataFrame.unionByName, found).distinct(), crowded
+
+
+def _slots(shingle: np.ndarray) -> np.ndarray:
+    return (words.mix(shingle) & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur, or 0 where only one component has them.
+    The table has the same size for any number of texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in words.slices(batch.column("text")):
+                part = batch.slice(begin, end - begin)
+                row, shingle = shingle_sets(words.Words(part.column("text"), lower=True))
+                slot = _slots(shingle >> np.uint64(24))
+                order = np.argsort(slot)
+                slot, component = slot[order], part.column("component").to_numpy()[row[order]]
+                starts = np.flatnonzero(np.diff(slot, prepend=-1))
+                if len(starts):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(slot[starts].astype(np.int32)), pa.array(np.diff(starts, append=len(slot))),
+                        pa.array(np.minimum.reduceat(component, starts)), pa.array(np.maximum.reduceat(component, starts))],
+                        ["slot", "n", "least", "most"])
+
+    found = texts.select("text", "component").mapInArrow(run, "slot int, n long, least long, most long").groupBy("slot").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
+    found = found.select("slot", "n").toArrow()
+    counts = np.zeros(SLOTS, np.uint32)
+    counts[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), (1 << 32) - 1)
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, num: int, den: int) -> DataFrame:
+    """(shingle, id, component, n, most): each text's rarest shingles, of which every text of
+    another component that reaches the threshold with it has one.
+
+    ``n`` is the size of the text's set.  If the shingle is the rarest that two
+    texts have in common, all they share comes after it, so the other set can
+    have at most ``most`` shingles."""
+    counts = _slot_counts(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in words.slices(batch.column("text")):
+                part = batch.slice(begin, end - begin)
+                row, shingle = shingle_sets(words.Words(part.column("text"), lower=True))
+                shingle = shingle >> np.uint64(24)
+                often = counts[_slots(shingle)]
+                order = np.lexsort((shingle, often, row))
+                row, shingle, often = row[order], shingle[order], often[order]
+                sizes = np.bincount(row, minlength=part.num_rows)
+                n = sizes[row]
+                rest = n - words.spread(sizes)[1]
+                most = rest * (num + den) // num - n
+                keep = (often > 0) & (most * den >= n * num)
+                row = pa.array(row[keep])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(shingle[keep].view(np.int64)), part.column("id").take(row), part.column("component").take(row),
+                    pa.array(n[keep].astype(np.int32)), pa.array(most[keep].astype(np.int32))],
+                    ["shingle", "id", "component", "n", "most"])
+
+    return texts.select("id", "text", "component").mapInArrow(run, "shingle long, id long, component long, n int, most int")
+
+
+def _pairs_by_rare_shingles(crowded: DataFrame, group: DataFrame, texts: DataFrame, num: int, den: int) -> DataFrame:
+    """All pairs (a, b), a < b, of crowded documents in different groups that may reach the threshold."""
+    labels = crowded.join(group, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("component"))
+    rare = _rare_shingles(rows_with_keys(texts, "id", crowded).join(labels, "id"), num, den).checkpoint()
+    # One of two similar texts admits partners of its own size, and one is outside the shingle's main group.
+    # So the members of a large group never meet each other, nor do texts that share only a template.
+    open_ = F.col("most") >= F.col("n")
+    shared = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"), F.max(open_).alias("open")).groupBy(
+        "shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("groups"),
+                       F.max("open").alias("open")).where("groups > 1 and open").select("shingle", "main")
+    rare = rare.join(shared, "shingle").withColumn("inside", F.col("component") == F.col("main")).drop("main").checkpoint()
+    left = rare.where(open_).select("shingle", "inside", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "most")))
+    right = rare.where("not inside").withColumn("inside", F.lit(True)).unionByName(rare.withColumn("inside", F.lit(False)))
+    fits = (F.col("component_a") != F.col("component")) & (F.col("n_a") <= F.col("most")) & (F.col("n") <= F.col("most_a"))
+    return left.join(right, ["shingle", "inside"]).where(fits).select(
+        F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
 def _similar_by_signature(pairs: DataFrame, signed: DataFrame, size: int, least: float) -> DataFrame:
@@ -175,6 +264,24 @@ def _confirm(pairs: DataFrame, texts: DataFrame, num: int, den: int) -> DataFram
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _links(pairs: DataFrame, known: DataFrame | None, texts: DataFrame, num: int, den: int) -> DataFrame:
+    """The known links and as many confirmed pairs as show which documents belong together:
+    each document's best candidate, then those that still join different groups."""
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
+    links = _confirm(best, texts, num, den)
+    links = (links if known is None else links.unionByName(known)).checkpoint()
+    group = star_components(links).checkpoint()
+
+    def grouped(column: str) -> DataFrame:
+        return group.select(F.col("node").alias(column), F.col("component").alias(f"group_{column}"))
+
+    left = (
+        pairs.join(best, ["a", "b"], "left_anti").join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
+        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+    )
+    return links.unionByName(_confirm(left.select("a", "b").checkpoint(), texts, num, den)).checkpoint()
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     num: int = 3, den: int = 4, recall: float = 0.999999, node_size: int = 32,
@@ -187,7 +294,8 @@ def near_duplicates(
 
     Equal sets meet by fingerprint, so any number of copies costs one document.
     The trees are as many as a pair at the threshold needs to share a
-    second-level node with probability ``recall``.  First each document's best
+    second-level node with probability ``recall``; documents in large nodes of
+    that level are also compared by their rarest shingles.  First each document's best
     candidate is confirmed; only candidates that still join different groups
     follow, so the texts compared grow with the documents, not with the pairs
     in a group.  Documents without words link with nothing.  Rows without an id
@@ -197,24 +305,19 @@ def near_duplicates(
     signed = _signatures(docs, doc_id, text, size).checkpoint()
     equal = signed.where("n_shingles > 0 and id is not null").groupBy("print_a", "print_b").agg(F.min("id").alias("first"))
     distinct = signed.join(equal.select(F.col("first").alias("id")), "id").select("id", "tokens").checkpoint()
-    # Four standard errors of the estimate below the threshold.
+    # Six standard errors of the estimate below the threshold: fewer pairs are lost than the recall allows.
     share = num / den
-    least = share - 4 * math.sqrt(share * (1 - share) / size)
-    pairs = _similar_by_signature(_candidates(distinct, trees, node_size).checkpoint(), distinct, size, least).checkpoint()
+    least = share - 6 * math.sqrt(share * (1 - share) / size)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
-    links = _confirm(best, texts, num, den).checkpoint()
-    group = star_components(links).checkpoint()
-
-    def grouped(column: str) -> DataFrame:
-        return group.select(F.col("node").alias(column), F.col("component").alias(f"group_{column}"))
-
-    left = (
-        pairs.join(best, ["a", "b"], "left_anti").join(grouped("a"), "a", "left").join(grouped("b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    )
-    more = _confirm(left.select("a", "b").checkpoint(), texts, num, den)
-    group = star_components(links.unionByName(more))
+    pairs, crowded = _candidates(distinct, trees, node_size)
+    links = _links(_similar_by_signature(pairs.checkpoint(), distinct, size, least).checkpoint(), None, texts, num, den)
+    group = star_components(links)
+    if crowded is not None:
+        group = group.checkpoint()
+        pairs = _pairs_by_rare_shingles(crowded, group, texts, num, den).checkpoint()
+        pairs = _similar_by_signature(pairs, distinct, size, least).checkpoint()
+        if not pairs.isEmpty():
+            group = star_components(_links(pairs, links, texts, num, den))
     classes = equal.join(group, F.col("first") == F.col("node"), "left").select(
         "print_a", "print_b", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))

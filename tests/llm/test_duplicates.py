@@ -38,6 +38,18 @@ def test_near_duplicates_in_large_nodes(spark):
     assert {r["component_id"] for r in near_duplicates(docs, node_size=8).collect()} == {0}
 
 
+def test_near_duplicates_that_share_a_template(spark):
+    """Links among many texts that are nearly, but not quite, as similar as linked ones; none has the smallest id."""
+    template = [f"t{i}" for i in range(140)]
+    texts = {i: [*template, *(f"own{i}-{k}" for k in range(30))] for i in range(400)}
+    linked = {i + 200: i for i in range(1, 150)}
+    for b, a in linked.items():
+        texts[b][140:150] = texts[a][140:150]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, node_size=8).collect()}
+    assert found == {i: linked.get(i, i) for i in texts}
+
+
 def without_repeats(corpus, size):
     first, left = {}, {}
     for doc, text in corpus:
