@@ -66,11 +66,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page may be fetched; pages of toxic or poor documents teach the filter."""
+    """Whether each page may be fetched; pages of toxic or poor documents teach the filter.
+
+    The number at the end of an address's path is the id of the page's document."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
     bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("blocked"))
-    return urls.judge_urls(pages, pages.join(labels, "page_id"))
+    labels = _table(spark, folder, "labels").select("doc_id", bad.alias("blocked"))
+    doc_id = F.regexp_extract(urls.path(F.col("url")), r"/([0-9]+)(\.html)?/?$", 1).try_cast("long")
+    return urls.judge_urls(pages, pages.withColumn("doc_id", doc_id).join(labels, "doc_id"))
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from maltflow.llm import language_model, licenses, passages, pieces, quality, sharding, urls
+from maltflow.llm import language_model, licenses, passages, pieces, quality, queries, sharding, urls
 from tests.llm.conftest import split
 
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -156,3 +156,14 @@ def test_urls(spark):
     urls_of = dict(enumerate(cases))
     assert {urls_of[r.page_id]: (r.host, r.path, r.rule, r.verdict) for r in found} == cases
     assert len(urls.judge_urls(pages, labelled.limit(0)).collect()) == len(cases)
+
+
+def test_pages_learn_from_their_own_documents(spark, tmp_path):
+    """Made-up addresses: the path names the document, whose id differs from the page's."""
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'casino-win' if i % 4 == 0 else 'good'}.com/en/{i + 1}{ends[i % 5]}") for i in range(80)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i + 1, 1, int(i % 4 == 0)) for i in range(80)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: r.verdict for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {i: "block" if i % 4 == 0 else "allow" for i in range(80)}
