@@ -1,10 +1,10 @@
-"""Long passages that repeat earlier documents, found with sparse suffix arrays.
+"""Long passages that repeat earlier documents, found from matches at selected places.
 
 Of all word suffixes only those at content-selected places are kept: where the
 hash of the next words is least among its neighbours, so that equal passages
-keep equal suffixes.  Sorting brings suffixes with the same beginning together,
-neighbours that belong to different documents are seeds, and each seed is
-extended to the left and right over every stretch of the wanted length.
+keep equal suffixes.  Suffixes of different documents whose first words have
+the same hash are seeds, and every stretch of the wanted length around a seed
+is hashed and matched in turn.
 """
 
 from __future__ import annotations
