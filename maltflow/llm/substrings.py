@@ -1,10 +1,9 @@
-"""Removal of passages that repeat earlier documents, by a compacted De Bruijn graph.
+"""Removal of passages that repeat earlier documents, by matching hashed word windows.
 
-Every window of words is an edge of the graph.  Edges meet their equals in
-buckets chosen by the least word group inside them, so that neighbouring edges
-mostly share a bucket; edges seen in several documents stay, paths of them that
-do not branch are compacted, and each long span is checked against the words at
-its source before it is cut.
+Windows meet their equals in buckets chosen by the least word group inside
+them, so that neighbouring windows mostly share a bucket; those seen in an
+earlier document stay, consecutive ones with the same source are merged, and
+each span is checked against the words at its source before it is cut.
 """
 
 from __future__ import annotations
