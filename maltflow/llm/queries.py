@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltflow.llm import (
-    language_model, licenses, neardups, passages, pieces, quality, sharding, substrings, suffixes, urls,
+    alignment, collocations, copies, language_model, licenses, neardups, passages, pieces, quality, sharding, substrings,
+    suffixes, urls,
 )
 
 
@@ -25,6 +26,11 @@ def piece_model_file(folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
 
+def byte_level_file(folder: str | None = None) -> str:
+    """The byte-level BPE tokenizer in the folder of public tokenizers, by default $TOKENIZER_DIR."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+
+
 def _joined(values: Column) -> Column:
     return F.array_join(values.cast("array<string>"), ",")
 
@@ -112,3 +118,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"))
     return sharding.balanced_shards(sized, 8, "size", ["doc_id"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts each document belongs to; its largest document is kept."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", digest)
+    return copies.exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are in the corpus."""
+    aligned = alignment.align_tokenizers(
+        _table(spark, folder, "documents").select("doc_id", "text"), byte_level_file(), piece_model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents").select("lang", "text"))
