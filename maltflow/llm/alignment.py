@@ -3,9 +3,9 @@
 Both token lists of a text are laid over its bytes.  Where a token of each ends
 at the same byte, the lists are cut, and all tokens of a slice are linked.
 Tokenizers start anew at most blanks, so texts are cut there first and every
-different stretch of a task is tokenized and aligned once.
+different stretch of a lot of texts is tokenized and aligned once.
 
-Texts are kept in lots of bounded size.  A lot asks for the corpus-wide counts
+Lots are of bounded size.  A lot asks for the corpus-wide counts
 of its distinct links once, however often they occur in it, so no frequent link
 gathers a row for every document.
 """
@@ -29,7 +29,6 @@ from maltflow.llm import words
 from maltflow.session import fresh_folder
 
 ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "n_best": "long", "count_sum": "long", "groups": "string"}
-REMEMBERED = 200_000  # stretches a task keeps for its next texts
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -52,36 +51,79 @@ class TokenizerPair:
         self.b = SentencePieceProcessor(model_file=piece_file)
         byte_of = _byte_of_character()
         entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [bytes(byte_of[c] for c in e) if all(c in byte_of for c in e) else e.encode() for e in entries]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.a_bytes = [bytes(byte_of[c] for c in e) if all(c in byte_of for c in e) else e.encode() for e in entries]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.known: dict[str, tuple | None] = {}
-
-    def align(self, stretches: list[str]) -> list[tuple | None]:
-        """For each stretch, which begins with a blank: numbers of a's tokens, b's and groups, the
-        groups as text, and the links as a << 32 | b; None where the tokens' bytes differ from it."""
-        new = [s for s in stretches if s not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = stretches
-        encoded = self.a.encode_batch(new, add_special_tokens=False), self.b.encode([s[1:] for s in new], num_threads=1)
-        for stretch, a, b in zip(new, *encoded):
-            self.known[stretch] = self._aligned(stretch.encode(), a.ids, b)
-        return [self.known[s] for s in stretches]
-
-    def _aligned(self, stretch: bytes, a: list[int], b: list[int]) -> tuple | None:
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != stretch or b"".join(b_parts) != stretch:
-            return None
-        a_at = {end: i for i, end in enumerate(accumulate(map(len, a_parts)), 1)}
-        b_at = {end: i for i, end in enumerate(accumulate(map(len, b_parts)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(a_at.keys() & b_at.keys()):
-            left, right = a[i: a_at[end]], b[j: b_at[end]]
-            i, j = a_at[end], b_at[end]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            links += [x << 32 | y for x in left for y in right]
-        return len(a), len(b), len(groups), ";".join(groups), links
+        self.a_length, self.b_length = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
+        # Every id as text with what may follow it in the groups: a's ids first, then b's.
+        tables = (",|", entries), (",;", pieces)
+        self.written = pa.array([f"{i}{mark}" for marks, table in tables for mark in marks for i in range(len(table))], pa.large_string())
+
+    def align(self, cut: list[str]) -> pa.Table:
+        """Aligns stretches that begin with a blank: a, b and groups count their tokens and groups, ``text`` holds the
+        groups with ``;`` after each, ``links`` the linked ids as a << 32 | b.  ``good`` is false, and there
+        are no tokens, where the tokens do not spell the stretch."""
+        parts = [self._aligned(cut[i: i + 10_000]) for i in range(0, max(len(cut), 1), 10_000)]
+        return pa.concat_tables(parts)
+
+    def _tokens(self, cut: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all stretches by both tokenizers, and which stretches they spell."""
+        # Many short stretches are tokenized at once; white space at a stretch's end would change how the next begins.
+        open_, begin = [], 0
+        for end, stretch in enumerate(cut, 1):
+            if end - begin == 200 or end == len(cut) or stretch[-1].isspace():
+                open_.append((begin, end))
+                begin = end
+        good, found = np.ones(len(cut), bool), {}
+        while open_:
+            blocks = ["".join(cut[i:j]) for i, j in open_]
+            encoded = self.a.encode_batch_fast(blocks, add_special_tokens=False), self.b.encode([x[1:] for x in blocks], num_threads=1)
+            again = []
+            for (i, j), block, a, b in zip(open_, blocks, *encoded):
+                a, block = a.ids, block.encode()
+                if b"".join([self.a_bytes[x] for x in a]) == block == b"".join([self.b_bytes[x] for x in b]):
+                    found[i] = a, b
+                elif j - i > 1:
+                    again += [(k, k + 1) for k in range(i, j)]
+                else:
+                    good[i] = False
+            open_ = again
+        ids = [np.array([x for i in sorted(found) for x in found[i][k]], np.int64) for k in (0, 1)]
+        return *ids, good
+
+    def _aligned(self, cut: list[str]) -> pa.Table:
+        a, b, good = self._tokens(cut)
+        # Token ends are looked up by byte; where both tokenizers end a token, the id lists are cut.
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        a_at = dict(zip(a_ends.tolist(), range(1, len(a) + 1)))
+        b_at = dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
+        common = sorted(a_at.keys() & b_at.keys())
+        a_cut, b_cut = (np.array([0, *(at[end] for end in common)]) for at in (a_at, b_at))
+        n_a, n_b = np.diff(a_cut), np.diff(b_cut)
+
+        ends = np.cumsum(np.array([len(s.encode()) for s in cut], np.int64) * good)
+        owner = np.searchsorted(ends, np.array(common, np.int64))  # the stretch of each group
+        counts = [np.bincount(owner, weights, len(cut)).astype(np.int64) for weights in (n_a, n_b, None, n_a * n_b)]
+
+        group, place = words.spread(n_a * n_b)
+        links = a[a_cut[group] + place // n_b[group]] << 32 | b[b_cut[group] + place % n_b[group]]
+
+        # In the groups' text a's tokens of a group stand before b's.
+        codes = np.zeros(len(a) + len(b), np.int64)
+        of_a, of_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
+        a_last, b_last = (np.isin(np.arange(len(x)), c[1:] - 1) for x, c in ((a, a_cut), (b, b_cut)))
+        codes[np.arange(len(a)) + b_cut[of_a]] = a + a_last * len(self.a_bytes)
+        codes[np.arange(len(b)) + a_cut[of_b + 1]] = 2 * len(self.a_bytes) + b + b_last * len(self.b_bytes)
+        tokens = np.append(0, np.cumsum(counts[0] + counts[1]))
+        return pa.table({
+            "good": good, "a": counts[0], "b": counts[1], "groups": counts[2], "text": _merged(self.written.take(pa.array(codes)), tokens),
+            "links": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[3])), pa.int32()), pa.array(links))})
+
+
+def _merged(texts: pa.Array, first: np.ndarray) -> pa.Array:
+    """Neighbouring texts as one; ``first`` holds the first text of each result."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1][first]
+    return pa.Array.from_buffers(pa.large_string(), len(first) - 1, [None, pa.py_buffer(offsets.copy()), texts.buffers()[2]])
 
 
 @lru_cache(maxsize=1)
@@ -128,33 +170,34 @@ def _lot(part: pa.RecordBatch, text: str, pair: TokenizerPair) -> tuple[pa.Buffe
     cut, first = stretches(part.column(text))
     found = pair.align(cut.dictionary.to_pylist())
     which, row = cut.indices.to_numpy(), np.repeat(np.arange(part.num_rows), np.diff(first))
-    bad = np.array([f is None for f in found], bool)
+    good = found.column("good").to_numpy()
     whole = np.ones(part.num_rows, bool)
-    whole[row[bad[which]]] = False
+    whole[row[~good[which]]] = False
     which, row = which[whole[row]], row[whole[row]]
-    found = [f or (0, 0, 0, "", []) for f in found]
-    sizes = np.array([len(f[4]) for f in found], np.int64)
-    links, link = np.unique(np.fromiter((x for f in found for x in f[4]), np.int64, int(sizes.sum())), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
+    linked = found.column("links").combine_chunks()
+    starts = linked.offsets.to_numpy()
+    links, link = np.unique(linked.flatten().to_numpy(), return_inverse=True)
 
-    once = np.unique(row.astype(np.int64) * len(found) + which) if len(row) else np.zeros(0, np.int64)
+    once = np.sort(row.astype(np.int64) * len(found) + which)
+    once = once[np.append(True, np.diff(once) != 0)[: len(once)]]
     text_of, stretch = once // max(len(found), 1), once % max(len(found), 1)
-    owner, place = words.spread(sizes[stretch])
-    seen = np.unique(text_of[owner] * len(links) + link[starts[stretch[owner]] + place])
+    owner, place = words.spread(np.diff(starts)[stretch])
+    seen = np.sort(text_of[owner] * len(links) + link[starts[stretch[owner]] + place])
+    seen = seen[np.append(True, np.diff(seen) != 0)[: len(seen)]]
     texts = np.bincount(seen % max(len(links), 1), minlength=len(links))
 
     numbers = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.num_rows))]), pa.int32()), pa.array(which, pa.int32()))
     rows = pa.Table.from_batches([part]).drop_columns([text])
-    # Without a text column every other column may be gone, so the rows are named by position.
+    # Columns go by position, as the caller's names may be anything.
     rows = pa.table([*rows.columns, numbers], [str(i) for i in range(rows.num_columns + 1)])
-    columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string()))]
-    linked = pa.ListArray.from_arrays(pa.array(np.append(starts, len(link)), pa.int32()), pa.array(link, pa.int32()))
-    return _packed(rows), _packed(pa.table([*columns, linked], ["a", "b", "groups", "text", "links"])), links, texts
+    numbered = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(link, pa.int32()))
+    parts = found.select(["a", "b", "groups", "text"]).append_column("links", numbered)
+    return _packed(rows), _packed(parts), links, texts
 
 
 def align_tokenizers(
-    docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text", lot_bytes: int = 4 << 20,
+    docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text", lot_bytes: int = 3 << 20,
 ) -> DataFrame:
     """Every row without its text, with the alignment of its tokens by two tokenizers, a and b.
 
@@ -210,11 +253,9 @@ def align_tokenizers(
         which, begins = numbers.flatten().to_numpy(), numbers.offsets.to_numpy()
         sums = [np.diff(np.append(0, np.cumsum(x[which]))[begins]) for x in (
             *(parts.column(c).to_numpy() for c in ("a", "b", "groups")), np.diff(starts).astype(np.int64), *totals)]
-        texts = parts.column("text").to_pylist()
-        at = begins.tolist()
-        which = which.tolist()
-        groups = [";".join([texts[k] for k in which[b:e]]) for b, e in zip(at, at[1:])]
-        return pa.Table.from_arrays([*rows.columns[:-1], *map(pa.array, sums), pa.array(groups, pa.string())], fields)
+        texts = parts.column("text").combine_chunks().take(pa.array(which))
+        groups = pc.utf8_slice_codeunits(_merged(texts, begins), 0, -1).cast(pa.string())  # without the last ;
+        return pa.Table.from_arrays([*rows.columns[:-1], *map(pa.array, sums), groups], fields)
 
     lots = spark.read.parquet(path).select("lot", "rows", "parts")
     return lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(finish, schema)
