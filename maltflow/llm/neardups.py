@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltflow.llm import words
-from maltflow.llm.keys import flag_keys, rows_with_keys
+from maltflow.llm.keys import flag_keys, rows_with_keys, unused_name
 from maltflow.operators.graph import star_components
 
 SHINGLE = 5
 LEVELS = 7
 SLOTS = 1 << 22
+SLICE_BYTES = 1 << 20  # text that a task hashes at once; hashing takes some forty times as much
 
 
 def shingle_sets(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.slices(batch.column(text), 2 << 20):
+            for begin, end in words.slices(batch.column(text), SLICE_BYTES):
                 part = batch.slice(begin, end - begin)
                 row, shingle = shingle_sets(words.Words(part.column(text), lower=True))
                 counts = np.bincount(row, minlength=part.num_rows)
@@ -143,7 +144,7 @@ def _slot_counts(texts: DataFrame) -> np.ndarray:
     The table has the same size for any number of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.slices(batch.column("text")):
+            for begin, end in words.slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(begin, end - begin)
                 row, shingle = shingle_sets(words.Words(part.column("text"), lower=True))
                 slot = _slots(shingle >> np.uint64(24))
@@ -175,7 +176,7 @@ def _rare_shingles(texts: DataFrame, num: int, den: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.slices(batch.column("text")):
+            for begin, end in words.slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(begin, end - begin)
                 row, shingle = shingle_sets(words.Words(part.column("text"), lower=True))
                 shingle = shingle >> np.uint64(24)
@@ -243,10 +244,16 @@ def _similar_by_signature(pairs: DataFrame, signed: DataFrame, size: int, least:
 
 def _confirm(pairs: DataFrame, texts: DataFrame, num: int, den: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Slices with a bounded size of text on both sides."""
+        for begin, end in words.slices(batch.column("text_a"), SLICE_BYTES // 2):
+            part = batch.slice(begin, end - begin)
+            for first, last in words.slices(part.column("text_b"), SLICE_BYTES // 2):
+                yield part.slice(first, last - first)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in words.slices(batch.column("text_a")):
-                part = batch.slice(begin, end - begin)
+            for part in parts(batch):
                 n = part.num_rows
                 both = pa.concat_arrays([part.column("text_a"), part.column("text_b")])
                 row, shingle = shingle_sets(words.Words(both, lower=True))
@@ -330,7 +337,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """The documents without those that repeat a smaller one; rows without an id stay.
 
     Only documents that may have to go are shuffled."""
-    gone = near_duplicates(docs, doc_id, text).where("not kept").select(F.col(doc_id).alias("_gone")).where("_gone is not null").checkpoint()
-    flagged = flag_keys(docs, doc_id, gone, "_flag")
-    checked = flagged.where("_flag").join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
-    return flagged.where("not _flag").unionByName(checked).select(*docs.columns)
+    dropped, flag = unused_name(docs, "_dropped"), unused_name(docs, "_flag")
+    gone = near_duplicates(docs, doc_id, text).where("not kept").select(F.col(doc_id).alias(dropped)).where(
+        F.col(dropped).isNotNull()).checkpoint()
+    flagged = flag_keys(docs, doc_id, gone, flag)
+    checked = flagged.where(flag).join(gone, F.col(doc_id) == F.col(dropped), "left_anti")
+    return flagged.where(~F.col(flag)).unionByName(checked).select(*docs.columns)
