@@ -103,16 +103,19 @@ def typical_spacing_km(points: DataFrame) -> float:
     return 111.2 / math.sqrt(stats["n"] / max(stats["cells"], 1))
 
 
-def nearest_neighbours(points: DataFrame, first_edge_km: float | None = None, growth: float = 8.0) -> DataFrame:
+def nearest_neighbours(points: DataFrame, first_edge_km: float | None = None, growth: float = 8.0,
+                       among: DataFrame | None = None) -> DataFrame:
     """For every point, the nearest other point (ties to the smaller id) and the distance.
 
+    With ``among`` the nearest is taken from those points instead; a point
+    without any gets no row.
     The first cube edge is the points' typical spacing unless given; rounds grow it.  A point is settled in a round when its best
     candidate is no further (in a straight line) than the edge: any closer
     point would then lie in a neighbouring cube and would have been seen.
     Unsettled points go on to the next round; the last round's cubes span
     the whole sphere, so every point is settled exactly."""
-    base = points.select("id", "latitude", "longitude")
-    pending = base
+    pending = points.select("id", "latitude", "longitude")
+    base = pending if among is None else among.select("id", "latitude", "longitude")
     settled = []
     edge = first_edge_km or min(max(typical_spacing_km(base), 0.5), 1000.0)
     while True:

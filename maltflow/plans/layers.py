@@ -104,12 +104,12 @@ def land_feed_pages(pages: DataFrame, bronze: SnapshotTable, log: RunLog | None
     return {"landed": sorted(landed), "failed": failed}
 
 
-def _land_runs(pages: DataFrame, content: dict, bronze: SnapshotTable, log: RunLog | None, withdraw: bool) -> tuple[list, dict]:
-    """Judges the runs of the given pages and commits each as landed or refused."""
-    staged_path = f"{bronze.path}/_staging/{uuid.uuid4().hex}"
+def stage_pages(pages: DataFrame, path: str) -> tuple[DataFrame, dict[int, int]]:
+    """Parses the counted attempt of every page once and stores the result by run at the new folder ``path``.
+
+    Returns the stored rows, one per record and one for every page without
+    records, and the number of bad pages of each run."""
     judged = parse_attempts(counted_attempts(pages))
-    # One pass parses each counted page once: a row per counted page (record
-    # NULL for bad or empty pages) and a row per record, staged by run.
     rows = judged.select(
         "run_id", "page", "page_id", "http_status", "reason", "good",
         F.posexplode_outer("records").alias("_pos", "_record"),
@@ -117,13 +117,17 @@ def _land_runs(pages: DataFrame, content: dict, bronze: SnapshotTable, log: RunL
         "page_id", "http_status", "reason", "good", "_pos",
         *[c for c in record_fields(F.col("_record"))], "run_id", "page",
     )
-    rows.write.mode("errorifexists").partitionBy("run_id").parquet(staged_path)
-    staged = bronze.spark.read.schema(rows.schema).parquet(staged_path)
-    status = staged.groupBy("run_id").agg(
-        F.count_if(~F.col("good") & F.col("_pos").isNull()).alias("bad_pages")
-    ).collect()
-    landed = sorted(r["run_id"] for r in status if r["bad_pages"] == 0)
-    failed = {r["run_id"]: r["bad_pages"] for r in status if r["bad_pages"] > 0}
+    rows.write.mode("errorifexists").partitionBy("run_id").parquet(path)
+    staged = pages.sparkSession.read.schema(rows.schema).parquet(path)
+    status = staged.groupBy("run_id").agg(F.count_if(~F.col("good") & F.col("_pos").isNull()).alias("bad_pages")).collect()
+    return staged, {r["run_id"]: r["bad_pages"] for r in status}
+
+
+def _land_runs(pages: DataFrame, content: dict, bronze: SnapshotTable, log: RunLog | None, withdraw: bool) -> tuple[list, dict]:
+    """Judges the runs of the given pages and commits each as landed or refused."""
+    staged, bad_pages = stage_pages(pages, f"{bronze.path}/_staging/{uuid.uuid4().hex}")
+    landed = sorted(r for r, n in bad_pages.items() if n == 0)
+    failed = {r: n for r, n in bad_pages.items() if n > 0}
     rejected = rejected_pages(bronze)
     for run_id, n in sorted(failed.items()):
         bad = staged.where((F.col("run_id") == F.lit(run_id)) & ~F.col("good"))

@@ -3,7 +3,8 @@
 * ``upsert_latest_run`` merges the newest feed run into Silver by brewery id
   and commits the result as one new table version.
 * ``upsert_with_gold`` does the same and updates Gold by the difference the
-  merge makes (rows removed from and added to Silver), not by recounting.
+  merge makes (rows removed from and added to Silver), not by recounting; both
+  layers change in one commit.
 * ``full_refresh`` replaces a partitioned Silver whole, so partitions of
   states absent from the new data disappear.
 * ``state_slice`` reads one state's partition only.
@@ -24,7 +25,7 @@ from maltflow.operators.aggregate import group_count
 from maltflow.operators.clean import blank_to_null, refine
 from maltflow.operators.snapshot import latest_rows, latest_run_id
 from maltflow.session import fresh_folder
-from maltflow.sources.snapshots import SnapshotTable
+from maltflow.sources.snapshots import LayerSnapshots, SnapshotTable
 from maltflow.sources.tables import BREWERY_FEED_SCHEMA, FEED_FIELDS, brewery_feed
 
 log = logging.getLogger("maltflow.merges")
@@ -58,32 +59,32 @@ def as_silver(rows: DataFrame, at, columns=SILVER_SCHEMA.fieldNames()) -> DataFr
     return refined.select(*columns)
 
 
+def merge_latest_run(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The target without the ids of the source, and the source; ``_origin`` tells where a row comes from."""
+    seen = target.select("id").distinct().withColumn("_seen", F.lit(True))
+    kept = target.join(source.select("id"), "id", "left_anti").withColumn("_origin", F.lit("kept"))
+    added = source.join(seen, "id", "left").withColumn(
+        "_origin", F.when(F.col("_seen"), F.lit("replaced")).otherwise(F.lit("inserted")))
+    columns = [*SILVER_SCHEMA.fieldNames(), "_origin"]
+    return kept.select(*columns).unionByName(added.select(*columns))
+
+
+def _observed(merged: DataFrame, observation: Observation) -> DataFrame:
+    return merged.observe(
+        observation, *(F.count_if(F.col("_origin") == o).alias(o) for o in ("kept", "replaced", "inserted"))).drop("_origin")
+
+
 def upsert_latest_run(table: SnapshotTable, feed: DataFrame, at=None) -> dict:
     """Merges the newest run into the Silver table by id and commits a new version.
 
     Target rows of ids in the source are replaced by one row each; other rows,
     repeats included, are kept.  Returns the counts of inserted, replaced,
     removed and kept rows."""
-    at = at or _now()
-    target = table.read(SILVER_SCHEMA)
-    source = as_silver(latest_run_source(feed), at)
-    target_ids = target.select("id").distinct()
     t_obs, m_obs = Observation("target"), Observation("merge")
-    observed_target = target.observe(t_obs, F.count(F.lit(1)).alias("rows"))
-    kept = observed_target.join(source.select("id"), "id", "left_anti").withColumn("_origin", F.lit("kept"))
-    added = source.join(target_ids.withColumn("_seen", F.lit(True)), "id", "left").withColumn(
-        "_origin", F.when(F.col("_seen"), F.lit("replaced")).otherwise(F.lit("inserted"))
-    ).drop("_seen")
-    merged = kept.select(*SILVER_SCHEMA.fieldNames(), "_origin").unionByName(
-        added.select(*SILVER_SCHEMA.fieldNames(), "_origin")
-    )
-    observed = merged.observe(
-        m_obs,
-        F.count_if(F.col("_origin") == "kept").alias("kept"),
-        F.count_if(F.col("_origin") == "replaced").alias("replaced"),
-        F.count_if(F.col("_origin") == "inserted").alias("inserted"),
-    )
-    version = table.commit(observed.drop("_origin"), ["state"])
+    target = table.read(SILVER_SCHEMA)
+    source = as_silver(latest_run_source(feed), at or _now())
+    merged = merge_latest_run(target.observe(t_obs, F.count(F.lit(1)).alias("rows")), source)
+    version = table.commit(_observed(merged, m_obs), ["state"])
     counts = dict(m_obs.get)
     counts["removed"] = t_obs.get["rows"] - counts["kept"]
     counts["version"] = version
@@ -91,28 +92,21 @@ def upsert_latest_run(table: SnapshotTable, feed: DataFrame, at=None) -> dict:
     return counts
 
 
-def upsert_with_gold(silver: SnapshotTable, gold: SnapshotTable, feed: DataFrame, at=None) -> dict:
-    """Merges the newest run into Silver, then moves Gold by the merge's difference.
-
-    The difference is computed against the Silver version the merge starts
-    from: counts of the source rows minus counts of the target rows they
-    replace.  Rerunning with the same inputs adds and removes the same rows,
-    so Gold does not change."""
-    at = at or _now()
-    before = silver.read(SILVER_SCHEMA)
-    counts = upsert_latest_run(silver, feed, at)
-    source = as_silver(latest_run_source(feed), at)
-    removed = group_count(before.join(source.select("id"), "id", "left_semi")).withColumn(
-        "brewery_count", -F.col("brewery_count")
-    )
-    added = group_count(source)
-    new_gold = (
-        gold.read(GOLD_SCHEMA).unionByName(removed).unionByName(added)
-        .groupBy("state", "brewery_type").agg(F.sum("brewery_count").alias("brewery_count"))
-        .where(F.col("brewery_count") != 0)
-    )
-    counts["gold_version"] = gold.commit(new_gold)
-    return counts
+def upsert_with_gold(lake: LayerSnapshots, feed: DataFrame, at=None) -> dict:
+    """Merges the newest run into the layer ``silver`` and moves ``gold`` by the merge's difference.
+
+    The difference is the counts of the source rows minus those of the target
+    rows they replace.  One commit switches both layers, so Gold always counts
+    the Silver beside it, wherever a job stops; merging again changes neither."""
+    before = lake.read_layer("silver", SILVER_SCHEMA)
+    source = as_silver(latest_run_source(feed), at or _now())
+    draft, observation = lake.draft(), Observation("merge")
+    draft.write("silver", _observed(merge_latest_run(before, source), observation), ["state"])
+    removed = group_count(before.join(source.select("id"), "id", "left_semi")).withColumn("brewery_count", -F.col("brewery_count"))
+    moved = lake.read_layer("gold", GOLD_SCHEMA).unionByName(removed).unionByName(group_count(source))
+    draft.write("gold", moved.groupBy("state", "brewery_type").agg(F.sum("brewery_count").alias("brewery_count")).where(
+        F.col("brewery_count") != 0))
+    return dict(observation.get) | {"version": draft.publish()}
 
 
 GOLD_SCHEMA = T.StructType([

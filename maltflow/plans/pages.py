@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltflow.functions.times import seconds_between
-from maltflow.operators.pages import counted_attempts, parse_attempts, record_keys, run_status
+from maltflow.operators.pages import counted_attempts, parse_attempts, read_lines, record_keys, run_status
 from maltflow.session import fresh_folder
 from maltflow.sources.files import parquet_scan, parquet_sink
 from maltflow.sources.tables import feed_pages
@@ -143,3 +143,27 @@ FEED_SCHEMA_DRIFT_BY_RUN_SQL = ATTEMPTS_SQL + """
 SELECT run_id, field, list_sort(list(DISTINCT kind)) AS kinds, CAST(count(*) AS BIGINT) AS records
 FROM kinds GROUP BY run_id, field
 """
+
+
+def json_read_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every page body read as one line of stored JSON: its records, or the line itself where it cannot be read."""
+    return read_lines(feed_pages(spark, root), "body")
+
+
+JSON_READ_BAD_LINES_SQL = """
+WITH lines AS (SELECT body AS line, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM feed_pages
+               WHERE body IS NOT NULL AND NOT regexp_full_match(body, '\\s*')),
+found AS (SELECT line, CASE json_type(doc) WHEN 'OBJECT' THEN [doc] WHEN 'ARRAY' THEN CAST(doc AS JSON[]) END AS items FROM lines),
+judged AS (SELECT line, items, coalesce(len(list_filter(items, lambda x: json_type(x) <> 'OBJECT')) > 0, true) AS bad FROM found),
+records AS (
+  SELECT unnest(items) AS r, CAST(NULL AS VARCHAR) AS bad_line FROM judged WHERE NOT bad
+  UNION ALL SELECT NULL, line FROM judged WHERE bad
+)
+SELECT r ->> 'id' AS id, r ->> 'name' AS name, r ->> 'brewery_type' AS brewery_type, r ->> 'address_1' AS address_1,
+       r ->> 'address_2' AS address_2, r ->> 'address_3' AS address_3, r ->> 'city' AS city,
+       r ->> 'state_province' AS state_province, r ->> 'postal_code' AS postal_code, r ->> 'country' AS country,
+       TRY_CAST(r ->> 'longitude' AS DOUBLE) AS longitude, TRY_CAST(r ->> 'latitude' AS DOUBLE) AS latitude,
+       r ->> 'phone' AS phone, r ->> 'website_url' AS website_url, r ->> 'state' AS state, r ->> 'street' AS street,
+       r ->> 'updated_at' AS updated_at, bad_line
+FROM records
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from maltflow.functions.geo import usable_coordinates
 from maltflow.functions.text import city_key, name_key, national_phone, normal_type, state_key, web_host
 from maltflow.operators import entity, geo
-from maltflow.operators.snapshot import active_breweries
+from maltflow.operators.clean import blank_to_null
+from maltflow.operators.snapshot import active_breweries, latest_rows
 from maltflow.sources.tables import brewery_feed
 
 
@@ -150,3 +151,34 @@ def brewery_type_imputation(spark: SparkSession, root: str) -> DataFrame:
     model = entity.fit_type_model(labelled)
     unknown = active.where(F.col("normal_type") == "unknown")
     return entity.predict_types(model, unknown).select("id", "predicted_type")
+
+
+def missing_state_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """A state for every brewery whose current row has none: its province, else the state of the nearest brewery."""
+    current = latest_rows(
+        brewery_feed(spark, root).select("id", "state", "state_province", "latitude", "longitude", "run_id", "fetched_at", "page"),
+        ["id"], ["run_id", "fetched_at", "page"])
+    has_state, province = F.coalesce(F.col("state") != "", F.lit(False)), blank_to_null("state_province")
+    missing = current.where(~has_state).select("id", province.alias("_province"), "latitude", "longitude").checkpoint()
+    known = current.where(has_state).select("id", "state", "latitude", "longitude").checkpoint()
+    lost = missing.where(F.col("_province").isNull() & usable_coordinates())
+    nearest = geo.nearest_neighbours(lost, among=known.where(usable_coordinates()))
+    found = nearest.join(known.select(F.col("id").alias("nearest_id"), "state"), "nearest_id").select("id", "state")
+    source = F.when(F.col("_province").isNotNull(), "state_province").when(F.col("state").isNotNull(), "nearest").otherwise("none")
+    return missing.join(found, "id", "left").select("id", F.coalesce("_province", "state").alias("recovered_state"), source.alias("source"))
+
+
+MISSING_STATE_RECOVERY_SQL = f"""
+WITH current_rows AS (
+  SELECT *, coalesce(state, '') <> '' AS has_state,
+         latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0) AS usable
+  FROM brewery_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_id DESC, fetched_at DESC, page DESC) = 1
+), nearest AS (
+  SELECT a.id, b.state FROM current_rows a JOIN current_rows b ON b.has_state AND b.usable
+  WHERE NOT a.has_state AND a.usable AND coalesce(a.state_province, '') = ''
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY {_HAVERSINE}, b.id) = 1
+)
+SELECT c.id, coalesce(nullif(c.state_province, ''), n.state) AS recovered_state,
+       CASE WHEN c.state_province <> '' THEN 'state_province' WHEN n.state IS NOT NULL THEN 'nearest' ELSE 'none' END AS source
+FROM current_rows c LEFT JOIN nearest n ON c.id = n.id WHERE NOT c.has_state
+"""

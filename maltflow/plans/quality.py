@@ -361,3 +361,37 @@ SELECT updated_at,
        CAST(count(*) AS BIGINT) AS rows
 FROM brewery_feed WHERE updated_at IS NOT NULL GROUP BY updated_at
 """
+
+
+def _median(values: F.Column) -> F.Column:
+    """The middle of an array of numbers, or the mean of the two middle ones; NULL where it is empty."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def missing_field_jumps(spark: SparkSession, root: str, spreads: float = 3.0, slack: float = 0.05) -> DataFrame:
+    """Share of NULLs of each critical field in every run, against the median and spread of earlier runs.
+
+    Shares come from one pass; what follows works on one row per run and field."""
+    shares = brewery_feed(spark, root).groupBy("run_id").agg(
+        *[(F.count_if(F.col(f).isNull()) / F.count(F.lit(1))).alias(f) for f in CRITICAL_FIELDS])
+    rows = shares.unpivot("run_id", CRITICAL_FIELDS, "field", "null_share")
+    earlier = Window.partitionBy("field").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_earlier", F.collect_list("null_share").over(earlier))
+    rows = rows.withColumn("usual_share", _median(F.col("_earlier")))
+    rows = rows.withColumn("spread", _median(F.transform("_earlier", lambda x: F.abs(x - F.col("usual_share")))))
+    jumped = F.col("null_share") > F.col("usual_share") + spreads * F.col("spread") + slack
+    return rows.withColumn("jumped", F.coalesce(jumped, F.lit(False))).drop("_earlier")
+
+
+MISSING_FIELD_JUMPS_SQL = "WITH shares AS (" + " UNION ALL ".join(
+    f"SELECT run_id, '{f}' AS field, (count(*) - count({f})) / count(*) AS null_share FROM brewery_feed GROUP BY run_id"
+    for f in CRITICAL_FIELDS) + """), usual AS (
+  SELECT a.run_id, a.field, a.null_share, median(b.null_share) AS usual_share
+  FROM shares a LEFT JOIN shares b ON a.field = b.field AND b.run_id < a.run_id GROUP BY ALL
+), spreads AS (
+  SELECT a.run_id, a.field, a.null_share, a.usual_share, median(abs(b.null_share - a.usual_share)) AS spread
+  FROM usual a LEFT JOIN shares b ON a.field = b.field AND b.run_id < a.run_id GROUP BY ALL
+)
+SELECT *, coalesce(null_share > usual_share + 3 * spread + 0.05, false) AS jumped FROM spreads
+"""

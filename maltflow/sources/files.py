@@ -28,12 +28,15 @@ def json_sink(df: DataFrame, path: str) -> None:
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, failfast: bool = True) -> DataFrame:
-    """Reads a JSON Lines folder.  With ``failfast`` a malformed line fails the job."""
+    """Reads a JSON Lines folder.  With ``failfast`` a malformed line fails the job;
+    without it, the line's text is kept in the column ``_corrupt_record``."""
     reader = (
         spark.read.option("mode", "FAILFAST" if failfast else "PERMISSIVE")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     )
     if schema is not None:
+        if not failfast and "_corrupt_record" not in schema.fieldNames():
+            schema = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
         reader = reader.schema(schema)
     return reader.json(path)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options that keep JSON Lines lossless: NULL fields written out, microsecond timestamps.
@@ -137,6 +138,25 @@ class SnapshotTable:
         self._mark(version, tag)
         return version
 
+    def commit_each(self, df: DataFrame, key: str) -> list[int]:
+        """Commits the rows of every value of a whole-number column as that version, replacing
+        the version if there is one; returns the versions.
+
+        All are written by one job, each to a folder of its own that becomes the version's."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        df.withColumn("_version", F.col(key)).hint("rebalance", "_version").write.mode("errorifexists").format(self.format).options(
+            **(JSON_OPTIONS if self.format == "json" else {})).partitionBy("_version").save(f"{self.path}/{staged}")
+        fs, done = self._fs(), []
+        for status in fs.listStatus(self._p(staged)):
+            name, _, value = status.getPath().getName().partition("=")
+            if name == "_version":
+                version = int(value)
+                tag = self._next_tag(version, "")
+                fs.rename(status.getPath(), self._p(f"v={version}_{tag}"))
+                self._mark(version, tag)
+                done.append(version)
+        return sorted(done)
+
     def data_files(self, version: int | None = None) -> list[str]:
         """Names of the data files of a committed version."""
         version = self.current_version() if version is None else version
@@ -149,3 +169,57 @@ class SnapshotTable:
                 found.append(name)
         return found
 
+
+
+class LayerSnapshots(SnapshotTable):
+    """Several tables that change together.
+
+    Every version holds all layers, each in its own folder, and one marker
+    commits them: whenever a job stops, readers find all layers old or all new."""
+
+    def __init__(self, spark: SparkSession, path: str, json_layers=()):
+        super().__init__(spark, path)
+        self.json_layers = set(json_layers)
+
+    def draft(self) -> LayerDraft:
+        return LayerDraft(self)
+
+    def read_layer(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+        """A layer of the newest committed version, or of the given one."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no committed version in {self.path}")
+        return self._read(f"{self.folder(version)}/{name}", name, schema)
+
+    def _read(self, folder: str, name: str, schema: T.StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if name in self.json_layers:
+            return reader.options(**JSON_OPTIONS).option("mode", "FAILFAST").json(folder)
+        return reader.parquet(folder).select(*schema.fieldNames())
+
+
+class LayerDraft:
+    """The next version of some layers, which nobody sees until it is published."""
+
+    def __init__(self, layers: LayerSnapshots):
+        self.layers = layers
+        self.version = max(layers._tags(), default=0) + 1
+        self.tag = layers._next_tag(self.version, "")
+        self.folder = f"{layers.path}/v={self.version}_{self.tag}"
+
+    def write(self, name: str, df: DataFrame, partition_by=()) -> DataFrame:
+        """Writes a layer and returns it as read back from storage."""
+        is_json = name in self.layers.json_layers
+        data = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = data.write.mode("errorifexists").format("json" if is_json else "parquet")
+        if is_json:
+            writer = writer.options(**JSON_OPTIONS)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.folder}/{name}")
+        columns = [f for f in df.schema.fields if f.name not in partition_by] + [f for f in df.schema.fields if f.name in partition_by]
+        return self.layers._read(f"{self.folder}/{name}", name, T.StructType([T.StructField(f.name, f.dataType) for f in columns]))
+
+    def publish(self) -> int:
+        self.layers._mark(self.version, self.tag)
+        return self.version
