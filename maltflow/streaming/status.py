@@ -24,7 +24,11 @@ from maltflow.sources.snapshots import SnapshotTable
 from maltflow.streaming.jobs import run_available
 
 DECISION = "run_id long, lands boolean, bad_pages array<int>, closed boolean"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Timers wait for the clock, so a stream that also runs batches without data would not end before the last of them.
+_DRAINING = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class RunStatus(StatefulProcessor):
@@ -83,11 +87,13 @@ def run_decisions(stream: DataFrame, work: str, close_after: timedelta = timedel
     def publish(batch: DataFrame, batch_id: int) -> None:
         SnapshotTable(batch.sparkSession, table.path).commit(batch.withColumn("batch", F.lit(batch_id).cast("long")), version=batch_id + 1)
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {key: spark.conf.get(key) for key in _DRAINING}
     try:
+        for key, value in _DRAINING.items():
+            spark.conf.set(key, value)
         run_available(decisions.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint", spark)
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     every = table.read_all(spark.createDataFrame([], DECISION + ", batch long").schema)
     return latest_rows(every, ["run_id"], ["batch", "closed"]).select("run_id", "lands", "bad_pages")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from maltflow.operators.aggregate import group_count
 from maltflow.plans import merges
 from maltflow.session import fresh_folder
-from maltflow.sources.snapshots import SnapshotTable
+from maltflow.sources.snapshots import LayerDraft, LayerSnapshots, SnapshotTable
 from maltflow.sources.tables import brewery_feed, silver_breweries
 from maltflow.streaming import jobs
 
@@ -47,18 +47,27 @@ def test_incremental_build_restarts_without_loss_or_repeats(spark, odd_dir):
     assert all(r["n"] == 1 for r in stamps)
 
 
-def test_upsert_is_idempotent_and_gold_moves_by_difference(spark, odd_dir):
-    silver = SnapshotTable(spark, fresh_folder(spark, "silver-table"))
-    silver.commit(silver_breweries(spark, odd_dir), ["state"])
-    gold = SnapshotTable(spark, fresh_folder(spark, "gold-table"))
-    gold.commit(group_count(silver_breweries(spark, odd_dir)))
-    feed = brewery_feed(spark, odd_dir)
-    first = merges.upsert_with_gold(silver, gold, feed, AT)
-    once, gold_once = rows_of(silver.read(merges.SILVER_SCHEMA)), rows_of(gold.read(merges.GOLD_SCHEMA))
-    assert gold_once == rows_of(group_count(silver.read(merges.SILVER_SCHEMA)))
-    merges.upsert_with_gold(silver, gold, feed, AT)
-    assert rows_of(silver.read(merges.SILVER_SCHEMA)) == once
-    assert rows_of(gold.read(merges.GOLD_SCHEMA)) == gold_once
+def test_upsert_is_idempotent_and_gold_moves_by_difference(spark, odd_dir, monkeypatch):
+    lake, feed = LayerSnapshots(spark, fresh_folder(spark, "lake")), brewery_feed(spark, odd_dir)
+    draft = lake.draft()
+    draft.write("gold", group_count(draft.write("silver", silver_breweries(spark, odd_dir), ["state"])))
+    draft.publish()
+
+    def layers():
+        return rows_of(lake.read_layer("silver", merges.SILVER_SCHEMA)), rows_of(lake.read_layer("gold", merges.GOLD_SCHEMA))
+
+    before = layers()
+    with monkeypatch.context() as stopped:
+        # The job stops after both layers are written, before they are committed.
+        stopped.setattr(LayerDraft, "publish", lambda draft: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merges.upsert_with_gold(lake, feed, AT)
+    assert layers() == before
+    first = merges.upsert_with_gold(lake, feed, AT)
+    once = layers()
+    assert once[1] == rows_of(group_count(lake.read_layer("silver", merges.SILVER_SCHEMA)))
+    merges.upsert_with_gold(lake, feed, AT)
+    assert layers() == once
     assert first["inserted"] + first["replaced"] == feed.where(
         (F.col("run_id") == feed.agg(F.max("run_id")).first()[0]) & F.col("state").isNotNull()
     ).select("id").distinct().count()
@@ -191,7 +200,7 @@ def test_dedup_keeps_records_that_arrive_newest_first(spark, tmp_path):
 def test_silver_of_an_empty_feed(spark, tmp_path):
     """Nothing survives when no record has a state; the profile still counts its NULLs."""
     from maltflow.plans import layers
-    from maltflow.sources.snapshots import SnapshotTable
+    from maltflow.sources.snapshots import LayerDraft, LayerSnapshots, SnapshotTable
 
     bronze = spark.createDataFrame([tuple([None] * len(layers.BRONZE_SCHEMA))] * 3, layers.BRONZE_SCHEMA)
     counts = layers.write_silver(bronze, SnapshotTable(spark, str(tmp_path / "silver")))
