@@ -197,7 +197,7 @@ def _lot(part: pa.RecordBatch, text: str, pair: TokenizerPair) -> tuple[pa.Buffe
 
 
 def align_tokenizers(
-    docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text", lot_bytes: int = 3 << 20,
+    docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text", lot_bytes: int = 7 << 20,
 ) -> DataFrame:
     """Every row without its text, with the alignment of its tokens by two tokenizers, a and b.
 
