@@ -79,7 +79,8 @@ class FMIndex:
     def find(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(phrase, place) of every occurrence; phrases are rows of codes, filled up with 0."""
         low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), self.n)
+        # A word beyond the index's largest code does not occur at all.
+        high = np.where((phrases < len(self.smaller)).all(axis=1), self.n, 0)
         for step in range(phrases.shape[1]):
             go = np.flatnonzero((step < lengths) & (low < high))
             code = phrases[go, lengths[go] - 1 - step]

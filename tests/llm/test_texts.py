@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from maltflow.llm import language_model, licenses, passages, pieces, quality, queries, sharding, urls
+from maltflow.llm import language_model, licenses, passages, pieces, quality, queries, sharding, urls, words
 from tests.llm.conftest import split
 
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -48,6 +50,15 @@ def test_benchmark_passages(spark, documents, corpus, size):
         assert ALPHANUMERIC.findall(lower(r.text)) == [x for i, x in enumerate(w) if i not in hit]
 
 
+def test_many_more_benchmark_words_than_text():
+    """Phrases hold words that no text of the shard has, with codes beyond its largest."""
+    phrases = passages.Phrases(["1"], [" ".join(f"w{i}" for i in range(3000))], 2)
+    codes = words.Words(pa.array([f"w{i} w{i + 1}" for i in range(0, 3000, 500)]), words.ALPHANUMERIC)
+    kept = np.argsort(codes.hashes()[::2])[:1]  # the text whose words have the smallest codes
+    text = words.Words(pa.array([f"w{500 * kept[0]} w{500 * kept[0] + 1}"]), words.ALPHANUMERIC)
+    assert len(phrases.search(text.hashes(), text.first)[0]) == 1
+
+
 def test_no_benchmark_items(documents, spark):
     table = spark.createDataFrame([], "item_id int, text string")
     assert not any(r["items"] for r in passages.find_passages(documents, table).collect())
