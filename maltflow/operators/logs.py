@@ -9,7 +9,7 @@ read as UTC and are NULL when they name no real calendar time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,19 +146,38 @@ def message_templates(lines: DataFrame) -> DataFrame:
 def log_scan(spark: SparkSession, path: str) -> DataFrame:
     """Reads text log files into (log_file, line_no, line); a missing path gives no rows.
 
-    Each file is read whole by one task so that line numbers are exact; log
-    files are rotated, which bounds their size."""
+    A large file is read by many tasks, a stretch each.  A line's number is its
+    place in its stretch plus the lines of the stretches before it, so one row per
+    stretch is brought together and the lines stay where they were read.  Only a
+    line feed ends a line."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], LINE_SCHEMA)
-    files = (
-        spark.read.option("wholetext", True).text(path)
-        .select(F.input_file_name().alias("log_file"), F.split("value", "\n").alias("_lines"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"), F.col("value").alias("line"),
     )
-    exploded = files.select("log_file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_i", "line"))
-    # The empty text after a final line feed is not a line.
-    return exploded.where(~((F.col("line") == "") & (F.col("_i") == F.col("_n") - 1))).select(
-        "log_file", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"
+    stretches = lines.groupBy("log_file", "_start").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = stretches.select(
+        "log_file", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
     )
+    return lines.join(shifts, ["log_file", "_start"]).select(
+        "log_file", (F.col("_place") + F.col("_shift")).alias("line_no"), "line"
+    )
+
+
+def write_merged(lines: DataFrame, folder: str) -> None:
+    """Writes the lines of many log files as one text file in order of time.
+
+    A line that does not start with a real time goes with the nearest earlier line
+    of its file that does; lines before any such line come first.  Equal times are
+    ordered by file, line number and line id.  One file has one writer, so the last
+    sort runs in a single task, which spills to disk."""
+    time = parse_log_time(F.substring("line", 1, 23))
+    own = lines.withColumn("_own", F.when(time.isNotNull(), F.struct("line_no", time.alias("at"))))
+    timed = running_max(own, "log_file", "line_no", "_own", "_last")
+    order = [F.asc_nulls_first("_last.at"), "log_file", "line_no", "line_id"]
+    timed.repartition(1).sortWithinPartitions(*order).select("line").write.mode("errorifexists").text(folder)

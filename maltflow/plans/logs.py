@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from maltflow.operators import logs as L
+from maltflow.session import fresh_folder
 from maltflow.sources.tables import run_log
 
 
@@ -42,6 +43,13 @@ def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
     return L.message_templates(_lines(spark, root))
 
 
+def run_log_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The log files of all worker nodes as one file in order of time, read back with its line numbers."""
+    folder = fresh_folder(spark, "merged-log")
+    L.write_merged(run_log(spark, root), folder)
+    return L.log_scan(spark, folder).select("line_no", L.drop_carriage_return("line").alias("line"))
+
+
 # Lines as entries, in DuckDB: the time, then the layer up to the first ' - ',
 # then a level and ' - ', then the message; the same rules as the parser above.
 LOG_LINES_SQL = r"""
@@ -139,3 +147,22 @@ SELECT log_file, layer, start_line_no, arg_min(ts, line_no) AS started_at, arg_m
        count(*) FILTER (WHERE level = 'ERROR') > 0 AS failed
 FROM runs WHERE start_line_no IS NOT NULL GROUP BY log_file, layer, start_line_no
 """
+
+RUN_LOG_MERGE_SQL = r"""
+WITH own AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(line, 1, 23), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}')
+                 THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS own_time
+  FROM run_log
+), timed AS (
+  SELECT *, last_value(own_time IGNORE NULLS) OVER (
+              PARTITION BY log_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS moment
+  FROM own
+), pieces AS (
+  SELECT moment, log_file, line_no, line_id, unnest(string_split(line, chr(10))) AS text,
+         generate_subscripts(string_split(line, chr(10)), 1) AS piece
+  FROM timed
+)
+SELECT row_number() OVER (ORDER BY moment NULLS FIRST, log_file, line_no, line_id, piece) AS line_no,
+       CASE WHEN ends_with(text, chr(13)) THEN substr(text, 1, length(text) - 1) ELSE text END AS line
+FROM pieces
+"""

@@ -12,6 +12,7 @@ work too.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 import uuid
@@ -25,6 +26,18 @@ PAGE_SCHEMA = (
 )
 
 
+def fetch(url: str, timeout: float) -> tuple[int, str | None, str]:
+    """(status, content type, body) of an address; status 0 and the reason when nothing answers."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            content_type = resp.headers.get("Content-Type") if resp.headers else None
+            return getattr(resp, "status", None) or 200, content_type, resp.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as e:
+        return e.code, e.headers.get("Content-Type") if e.headers else None, e.read().decode("utf-8", errors="replace")
+    except (OSError, ValueError, http.client.HTTPException) as e:
+        return 0, None, str(e)
+
+
 class _Page(InputPartition):
     def __init__(self, page: int):
         super().__init__(page)
@@ -45,16 +58,7 @@ class FeedPagesReader(DataSourceReader):
         page = partition.page
         url = self.url.format(page=page) if "{page}" in self.url else self.url
         requested_at = dt.datetime.now(dt.timezone.utc)
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                status = getattr(resp, "status", None) or 200
-                content_type = resp.headers.get("Content-Type") if resp.headers else None
-                body = resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as e:
-            status, content_type = e.code, e.headers.get("Content-Type") if e.headers else None
-            body = e.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as e:
-            status, content_type, body = 0, None, str(e)
+        status, content_type, body = fetch(url, self.timeout)
         yield (uuid.uuid4().int >> 65, self.run_id, page, url, requested_at, status, content_type, body)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from maltflow.operators import logs as L
 from maltflow.operators import sequence
@@ -156,3 +157,25 @@ def test_log_files_read_from_text(spark, tmp_path):
     lines = L.log_scan(spark, str(tmp_path / "run.log"))
     assert [r["line"] for r in lines.orderBy("line_no").collect()] == LOG_B
     assert L.log_scan(spark, str(tmp_path / "missing.log")).count() == 0
+
+
+def test_many_tasks_read_one_file_with_its_line_numbers(spark, tmp_path):
+    # Made-up lines, some blank and some longer than a task's stretch of the file.
+    lines = ["" if i % 7 == 0 else f"{i} " + "ž" * (i * 37 % 900) + "\r" * (i % 3 == 0) for i in range(3000)]
+    (tmp_path / "long.log").write_bytes(("\n".join(lines) + "\n").encode())
+    (tmp_path / "short.log").write_bytes(b"\n\nlast line without an end")
+    (tmp_path / "empty.log").write_bytes(b"")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        spark.conf.set("spark.sql.files.openCostInBytes", "10")
+        scan = L.log_scan(spark, str(tmp_path))
+        rows = scan.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    read = {name: [r["line"] for r in sorted(rows, key=lambda r: r["line_no"]) if r["log_file"].endswith(name)]
+            for name in ("long.log", "short.log", "empty.log")}
+    assert read == {"long.log": lines, "short.log": ["", "", "last line without an end"], "empty.log": []}
+    assert sorted(r["line_no"] for r in rows if r["log_file"].endswith("long.log")) == list(range(1, 3001))
+    assert len({r["task"] for r in rows}) > 1
