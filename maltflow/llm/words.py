@@ -8,6 +8,7 @@ counts as a word byte.  Nothing here loops over words or texts in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ _BASE = 6364136223846793005
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 # Random codes of the bytes, in two sets that give independent hashes.
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: list[np.ndarray] = []
+# Powers of the hash base that a worker keeps; longer texts work out their own.
+_KEPT_POWERS = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,17 +40,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers(n: int) -> list[np.ndarray]:
+    """The first powers of the hash base and of its inverse modulo 2**64."""
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    return tables
+
+
+@cache
+def _kept_powers() -> list[np.ndarray]:
+    return _powers(_KEPT_POWERS)
+
+
 def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, 1 << 20)
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers[:] = tables
-    return _powers
+    """At least ``n`` powers of the hash base and of its inverse."""
+    return _kept_powers() if n <= _KEPT_POWERS else _powers(n)
 
 
 class Words:
@@ -121,7 +130,7 @@ def range_hashes(hashes: np.ndarray, start: np.ndarray, length: np.ndarray) -> n
     return mix((sums[start + length] - sums[start]) * inverse[start] + length.astype(np.uint64))
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges that together cover all texts, each holding at most ``most_bytes`` bytes
     or a single text, so that memory stays bounded whatever the batch holds."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -131,6 +140,8 @@ def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, in
         end = max(begin + 1, int(np.searchsorted(total, total[begin] + most_bytes, side="right")) - 1)
         yield begin, end
         begin = end
+    # Arrow keeps freed memory to itself, and workers stay alive between tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
