@@ -229,7 +229,9 @@ def align_tokenizers(
                 number += 1
 
     path = fresh_folder(spark, "aligned")
-    docs.mapInArrow(run, "lot long, rows binary, parts binary, links array<long>, texts array<long>").write.parquet(path)
+    # A row group is held in memory whole by its writer and its readers, so each holds one lot, already compressed.
+    docs.mapInArrow(run, "lot long, rows binary, parts binary, links array<long>, texts array<long>").write.option(
+        "parquet.block.row.count.limit", 1).option("compression", "none").parquet(path)
     asked = spark.read.parquet(path).select("lot", F.inline(F.arrays_zip("links", "texts"))).withColumnRenamed("links", "link")
     counts = asked.groupBy("link").agg(F.sum("texts").alias("n")).withColumn("a", F.shiftright("link", 32))
     # An id has no more partners than the other vocabulary has entries.

@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from maltflow.llm.alignment import TokenizerPair, align_tokenizers
 
 
@@ -61,3 +63,13 @@ def test_other_columns_and_no_texts(spark, nothing):
     assert [(r.lot, r.n_a, r.link) for r in found] == [(1, 2, None)]
     assert align_tokenizers(docs.select("text"), *files()).count() == 1
     assert align_tokenizers(nothing, *files()).collect() == []
+
+
+def test_lots_are_stored_apart(spark):
+    """A task with many lots never holds more than one of them in memory to write or read them."""
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    found = align_tokenizers(docs, *files(), lot_bytes=50)
+    stored = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in found.inputFiles()]
+    sizes = [m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)]
+    assert len(sizes) > 10 and set(sizes) == {1}
+    assert found.count() == 40
