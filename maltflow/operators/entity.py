@@ -36,35 +36,42 @@ def trigrams(key) -> F.Column:
 def similar_pairs(records: DataFrame, block: str, tokens: str, num: int = 4, den: int = 5) -> DataFrame:
     """Pairs of ids in the same block whose token sets have Jaccard index >= num/den.
 
+    Records with equal token sets form a class, named by its least id; only
+    classes are compared, and the pairs of ids follow from them at the end.
+
     Prefix filtering: tokens are ordered rarest first, and a pair reaching the
     threshold must share a token among the first |x| - ceil(t |x|) + 1 tokens
-    of each side.  Only those prefix tokens are joined, and every candidate is
-    verified exactly, so the result is exactly the qualifying pairs."""
-    recs = records.select("id", block, tokens).withColumn("_n", F.size(tokens))
-    exploded = recs.select("id", block, "_n", F.explode(tokens).alias("_tok"))
-    freq = exploded.groupBy(block, "_tok").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = exploded.join(freq, [block, "_tok"]).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("id", block).orderBy("_f", "_tok"))
-    )
+    of each side.  Only those prefix tokens are joined, with the whole token set
+    beside them, so every candidate is verified exactly where it is found and
+    none is exchanged."""
+    recs = records.select("id", F.col(block).alias("_block"), F.array_sort(tokens).alias("_set")).where(F.size("_set") > 0)
+    classes = recs.groupBy("_block", "_set").agg(F.min("id").alias("_class"), F.count(F.lit(1)).alias("_ids"))
+    members = recs.join(classes, ["_block", "_set"]).select("_block", "_class", "id")
+
+    exploded = classes.select("_block", "_class", F.explode("_set").alias("_tok"))
+    freq = exploded.groupBy("_block", "_tok").agg(F.count(F.lit(1)).alias("_f"))
+    ordered = exploded.join(freq, ["_block", "_tok"]).groupBy("_block", "_class").agg(
+        F.array_sort(F.collect_list(F.struct("_f", "_tok")))["_tok"].alias("_toks")).withColumn("_n", F.size("_toks"))
     # ceil(t * n) with t = num / den, in integers.
-    needed = (F.col("_n") * num + (den - 1)) / den
-    prefix = ranked.where(F.col("_r") <= F.col("_n") - F.floor(needed) + 1).select("id", block, "_tok", "_n")
+    needed = F.floor((F.col("_n") * num + (den - 1)) / den).cast("int")
+    prefix = ordered.select("*", F.posexplode(F.slice("_toks", F.lit(1), F.col("_n") - needed + 1)).alias("_at", "_tok"))
     a, b = prefix.alias("a"), prefix.alias("b")
-    cands = (
-        a.join(b, (F.col(f"a.{block}") == F.col(f"b.{block}")) & (F.col("a._tok") == F.col("b._tok")))
-        .where(F.col("a.id") < F.col("b.id"))
-        .where(F.least("a._n", "b._n") * den >= F.greatest("a._n", "b._n") * num)
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.col(f"a.{block}").alias(block))
-        .distinct()
-    )
-    ra = recs.select(F.col("id").alias("id_a"), F.col(block), F.col(tokens).alias("_ta"))
-    rb = recs.select(F.col("id").alias("id_b"), F.col(block), F.col(tokens).alias("_tb"))
-    verified = cands.join(ra, ["id_a", block]).join(rb, ["id_b", block])
-    inter = F.size(F.array_intersect("_ta", "_tb"))
-    union = F.size(F.array_union("_ta", "_tb"))
-    return verified.where(inter * den >= union * num).select(
-        "id_a", "id_b", (inter / union).alias("similarity")
-    )
+    total, shared = F.col("a._n") + F.col("b._n"), F.array_intersect("a._toks", "b._toks")
+    # A pair counts at its first common token only; from there on, no more tokens can be common than the shorter rest has.
+    rest = F.least(F.col("a._n") - F.col("a._at"), F.col("b._n") - F.col("b._at"))
+    near = a.join(b, (F.col("a._block") == F.col("b._block")) & (F.col("a._tok") == F.col("b._tok"))
+                  & (F.col("a._class") < F.col("b._class")) & (rest * (num + den) >= total * num)
+                  & (F.size(shared) * (num + den) >= total * num) & (shared[0] == F.col("a._tok")))
+    pairs = near.select(
+        F.col("a._block").alias("_block"), F.col("a._class").alias("_a"), F.col("b._class").alias("_b"),
+        (F.size(shared) / (total - F.size(shared))).alias("similarity"))
+    same = classes.where(F.col("_ids") > 1).select("_block", F.col("_class").alias("_a"), F.col("_class").alias("_b"), F.lit(1.0).alias("similarity"))
+
+    left = members.select("_block", F.col("_class").alias("_a"), F.col("id").alias("_id_a"))
+    right = members.select("_block", F.col("_class").alias("_b"), F.col("id").alias("_id_b"))
+    return pairs.unionByName(same).join(left, ["_block", "_a"]).join(right, ["_block", "_b"]).where(
+        (F.col("_a") != F.col("_b")) | (F.col("_id_a") < F.col("_id_b"))
+    ).select(F.least("_id_a", "_id_b").alias("id_a"), F.greatest("_id_a", "_id_b").alias("id_b"), "similarity")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -101,6 +101,39 @@ def test_similar_pairs_match_brute_force(spark):
     assert all(math.isclose(got[k], expected[k]) for k in got)
 
 
+def exchanged_rows(df):
+    """Rows that all shuffles of a query wrote."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            rows += node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_similar_pairs_are_not_exchanged(spark):
+    """Twice the listings of one name make four times the pairs, but only twice the exchanged rows."""
+    def pairs(n):
+        names = spark.range(n).select(F.format_string("%04d", "id").alias("id"), F.lit("s").alias("block"), F.lit("oldtownbrewery").alias("name"))
+        return entity.similar_pairs(names.select("id", "block", entity.trigrams("name").alias("g")), "block", "g")
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # large tables are never broadcast
+    try:
+        small, large = pairs(150), pairs(300)
+        assert 0 < exchanged_rows(large) <= 2.2 * exchanged_rows(small)
+        assert large.count() == 300 * 299 // 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_components_match_union_find(spark):
     # Made up for the test: ids linked by shared keys in chains and stars.
     edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), ("e", "k5"),
