@@ -52,6 +52,16 @@ def compact_output(df: DataFrame, files: int) -> DataFrame:
     return df.repartition(files)
 
 
+def packed(df: DataFrame, path: str, by: list[str]) -> DataFrame:
+    """Stores ``df`` in the new folder ``path`` as small as its values allow and reads it back, for a step in
+    which one task must read the whole table.
+
+    Many tasks sort the rows, so that repeated values stand together, and write compressed columns; these
+    take far less than the same rows in a shuffle.  Adaptive execution splits a hot value of ``by[0]``."""
+    _create(df.hint("rebalance", by[0]).sortWithinPartitions(*by)).option("compression", "zstd").parquet(path)
+    return parquet_scan(df.sparkSession, path, df.schema)
+
+
 def parquet_sink(df: DataFrame, path: str) -> None:
     """Writes a new unpartitioned Parquet table."""
     _create(df).parquet(path)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from maltflow.operators import aggregate, clean, quality
+from maltflow.plans import medallion
 from maltflow.session import fresh_folder
 from maltflow.sources import files
+from maltflow.sources.snapshots import SnapshotTable
 
 # Made up for the test: records with NULLs, '' and NaN in the fields that matter.
 ROWS = [
@@ -72,6 +74,27 @@ def test_preview_and_compaction(spark, df):
         files.parquet_sink(df, path)
 
 
+def test_one_file_is_written_from_packed_columns(spark, monkeypatch):
+    # Made up for the test: a feed with repeated rows, NULLs, '' and NaN, and one without rows.
+    feed = spark.range(3000).selectExpr(
+        "CAST(id % 50 AS string) AS id", "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'x' END AS name",
+        "CASE id % 4 WHEN 0 THEN CAST('NaN' AS double) WHEN 1 THEN 0.5 END AS latitude",
+        "id % 7 AS run_id", "CAST(1 AS int) AS page")
+    written, commit = [], SnapshotTable.commit
+
+    def keep(table, df, *args, **kwargs):
+        written.append(df)
+        return commit(table, df, *args, **kwargs)
+
+    monkeypatch.setattr(SnapshotTable, "commit", keep)
+    for table in (feed, feed.limit(0)):
+        monkeypatch.setattr(medallion, "brewery_feed", lambda spark, root, table=table: table)
+        found = medallion.bronze_compaction(spark, "")
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, table.collect()))
+        assert len(found.inputFiles()) == 1
+        assert "Exchange" not in written[-1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_json_inference_and_scan(spark):
     path = fresh_folder(spark, "json")
     # Made up for the test: one record per line, a field that is NULL everywhere.
